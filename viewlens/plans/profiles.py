@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlens.model import Period
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile as build_profile
+from viewlens.plans.common import RECORDS_SQL
 from viewlens.sources.log import log_period, read_log, select_period, table_path
 
 # Default range of the ad-hoc range report: ten days in the middle of June 2026.
@@ -55,21 +56,6 @@ def range_profile(spark: SparkSession, tables_dir: str, start: str = RANGE_START
     return log_profile(spark, table_path(tables_dir, "watch_log"), start, end)
 
 
-# Reference SQL (DuckDB) of the categorised, dated log that the profile SQL builds on.
-RECORDS_SQL = r"""
-SELECT _source.AppName AS AppName, _source.Contract AS Contract, _source.Mac AS Mac,
-       _source.TotalDuration AS TotalDuration,
-       CASE WHEN _source.AppName IN ('CHANNEL', 'KPLUS', 'KPlus') THEN 'TV'
-            WHEN _source.AppName IN ('VOD', 'FIMS') THEN 'Movie'
-            WHEN _source.AppName = 'RELAX' THEN 'Relax'
-            WHEN _source.AppName = 'CHILD' THEN 'Child'
-            WHEN _source.AppName = 'SPORT' THEN 'Sport' END AS Category,
-       CAST(try_strptime(regexp_extract(file_name, '^([0-9]{8})\.json$', 1), '%Y%m%d') AS DATE) AS Date,
-       _id, file_name, landed_at
-FROM watch_log
-"""
-
-
 def profile_sql(where: str = "TRUE", report_date: str = "(SELECT max(Date) + 1 FROM recs)") -> str:
     """Reference SQL (DuckDB) of the behaviour profile over the records matching ``where``."""
     return f"""
