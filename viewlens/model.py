@@ -104,6 +104,17 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Newly landed lines of JSON, one row per line of a delivered daily file.
+LANDING_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+    ]
+)
+
 DAILY_SUMMARY_SCHEMA = T.StructType(
     [T.StructField("Contract", T.StringType())]
     + [T.StructField(c, T.LongType()) for c in DAILY_SUMMARY_COLUMNS[1:-1]]
