@@ -18,6 +18,7 @@ CASES = {
     "watch_time_percentile": (reports.watch_time_percentile, reports.WATCH_TIME_PERCENTILE_SQL),
     "contract_devices": (devices.contract_devices, devices.CONTRACT_DEVICES_SQL),
     "shared_devices": (devices.shared_devices, devices.SHARED_DEVICES_SQL),
+    "duration_histogram": (estimates.duration_histogram, estimates.DURATION_HISTOGRAM_SQL),
 }
 
 

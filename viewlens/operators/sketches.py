@@ -80,3 +80,29 @@ def sample_contracts(recs: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     return valid_records(recs).filter(draw < F.lit(int(fraction * scale))).select(
         "Contract", "Category", "TotalDuration", "Date"
     )
+
+
+# Buckets of single-record watch time, in seconds.
+DURATION_BUCKETS = ("<0", "0", "1-59", "60-599", "600-3599", "3600-86399", "86400+")
+
+
+def duration_bucket(seconds):
+    """Bucket label of a record's watch time."""
+    s = F.col(seconds) if isinstance(seconds, str) else seconds
+    return (
+        F.when(s < 0, F.lit("<0"))
+        .when(s == 0, F.lit("0"))
+        .when(s < 60, F.lit("1-59"))
+        .when(s < 600, F.lit("60-599"))
+        .when(s < 3600, F.lit("600-3599"))
+        .when(s < 86400, F.lit("3600-86399"))
+        .otherwise(F.lit("86400+"))
+    )
+
+
+def duration_histogram(recs: DataFrame) -> DataFrame:
+    """Records and seconds per category and watch-time bucket, over valid records with a duration."""
+    base = valid_records(recs).filter(F.col("TotalDuration").isNotNull())
+    return base.groupBy("Category", duration_bucket("TotalDuration").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("TotalDuration").cast("bigint").alias("seconds")
+    )
