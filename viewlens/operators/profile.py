@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from viewlens.functions import day_bit, days_in_mask, most_watch, recency, taste, total_duration
 from viewlens.model import DURATION_COLUMNS, PROFILE_COLUMNS, Period
 from viewlens.operators.prepare import contract_records
-from viewlens.operators.usage import category_sums
+from viewlens.operators.usage import category_sums, join_activity
 
 MASK_DAYS = 64
 
@@ -73,3 +73,17 @@ def customer_profile(recs: DataFrame, period: Period) -> DataFrame:
     """
     totals = profile_totals(recs, period).filter(F.col("latest_date").isNotNull())
     return label_profile(totals, period.report_day).select(*PROFILE_COLUMNS)
+
+
+def profile_from_daily(daily: DataFrame, activity: DataFrame, report_date: dt.date) -> DataFrame:
+    """The same profile composed step by step: period sums and last day of the daily summaries,
+    joined with active days, then labelled.
+
+    It costs a second aggregation and a join over the single-aggregate
+    ``customer_profile``; it serves when daily summaries are already stored.
+    """
+    totals = daily.groupBy("Contract").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in DURATION_COLUMNS], F.max("Date").alias("latest_date")
+    )
+    joined = join_activity(totals, activity)
+    return label_profile(joined, report_date).select(*PROFILE_COLUMNS)

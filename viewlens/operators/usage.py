@@ -116,3 +116,21 @@ def with_period_total(daily: DataFrame, name: str = "PeriodTotal") -> DataFrame:
 def records_of_contracts(recs: DataFrame) -> DataFrame:
     """Records with a usable contract, for activity measures that count unknown apps too."""
     return contract_records(recs)
+
+
+def pivot_categories(usage: DataFrame, key: str = "Contract") -> DataFrame:
+    """Turns long (key, Type, TotalDuration) rows into one row per key with five category columns.
+
+    The category list is fixed, so no job has to discover it first, and the
+    pivot is one aggregation of conditional sums; a missing category gives 0.
+    """
+    cols = []
+    for c in TAXONOMY:
+        hit = F.when(F.col("Type") == F.lit(c.type_name), F.col("TotalDuration"))
+        cols.append(F.coalesce(F.sum(hit), F.lit(0).cast("bigint")).alias(c.column))
+    return usage.groupBy(key).agg(*cols)
+
+
+def join_activity(totals: DataFrame, activity: DataFrame) -> DataFrame:
+    """Adds each contract's active days to its totals (left join on the contract)."""
+    return totals.join(activity, "Contract", "left")

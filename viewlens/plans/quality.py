@@ -9,6 +9,7 @@ from viewlens.functions import day_of_file, is_valid_record
 from viewlens.operators import quality
 from viewlens.operators.prepare import categorize, flatten_payload as flatten, records, typed_valid_records
 from viewlens.operators.usage import category_usage as sum_by_type
+from viewlens.operators.usage import pivot_categories as widen
 from viewlens.plans.common import RECORDS_SQL, VALID_SQL, log_table
 from viewlens.sources.log import read_table
 from viewlens.sources.tables import materialize
@@ -34,6 +35,11 @@ def category_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sum_by_type(typed_valid_records(log_table(spark, tables_dir)))
 
 
+def pivot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-log watch time per contract as five category columns, pivoted from the long form."""
+    return widen(sum_by_type(typed_valid_records(log_table(spark, tables_dir))))
+
+
 def distinct_app_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Application codes present in the log, how often, and whether the code table knows them."""
     return quality.distinct_app_codes(log_table(spark, tables_dir))
@@ -219,3 +225,11 @@ DEDUP_LOG_SQL = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PART
 TOO_LATE_ROWS_SQL = f"""SELECT _id, file_name, landed_at,
   CAST(floor(epoch(landed_at - CAST(Date + 1 AS TIMESTAMP)) / 3600) AS BIGINT) AS hours_late
   FROM ({RECORDS_SQL}) WHERE landed_at >= CAST(Date + 3 AS TIMESTAMP)"""
+
+PIVOT_CATEGORIES_SQL = f"""SELECT Contract,
+  CAST(coalesce(sum(TotalDuration) FILTER (WHERE Type = 'Truyền Hình'), 0) AS BIGINT) AS TVDuration,
+  CAST(coalesce(sum(TotalDuration) FILTER (WHERE Type = 'Phim Truyện'), 0) AS BIGINT) AS MovieDuration,
+  CAST(coalesce(sum(TotalDuration) FILTER (WHERE Type = 'Giải Trí'), 0) AS BIGINT) AS RelaxDuration,
+  CAST(coalesce(sum(TotalDuration) FILTER (WHERE Type = 'Thiếu Nhi'), 0) AS BIGINT) AS ChildDuration,
+  CAST(coalesce(sum(TotalDuration) FILTER (WHERE Type = 'Thể Thao'), 0) AS BIGINT) AS SportDuration
+  FROM ({VALID_RECORDS_SQL}) GROUP BY Contract"""
