@@ -71,22 +71,21 @@ def connected_contracts(nodes: DataFrame, links: DataFrame, max_rounds: int = 10
         device_min = links.join(labels, "Contract").groupBy("Mac").agg(F.min("component").alias("_m"))
         reached = links.join(device_min, "Mac").groupBy("Contract").agg(F.min("_m").alias("_r"))
         stepped = labels.join(reached, "Contract", "left").select(
-            "Contract", F.least("component", F.coalesce("_r", "component")).alias("component")
+            "Contract",
+            F.col("component").alias("_old"),
+            F.least("component", F.coalesce("_r", "component")).alias("component"),
         )
         hop = stepped.select(F.col("Contract").alias("_c"), F.col("component").alias("_cc"))
         jumped = stepped.join(hop, stepped["component"] == hop["_c"], "left").select(
-            "Contract", F.least("component", F.coalesce("_cc", "component")).alias("component")
+            "Contract",
+            F.least("component", F.coalesce("_cc", "component")).alias("component"),
+            "_old",
         )
+        # The checkpoint holds each contract's label before and after the round,
+        # so the convergence test reads only that saved table.
         jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "Contract")
-            .filter(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("Contract", "component")
+        if jumped.filter(F.col("component") != F.col("_old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"device groups did not settle in {max_rounds} rounds")
 
