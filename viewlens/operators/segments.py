@@ -23,11 +23,16 @@ SHARE_COLUMNS = tuple(f"{c.label.lower()}_share" for c in TAXONOMY)
 CENTRE_COLUMNS = ("c_tv", "c_movie", "c_relax", "c_child", "c_sport")
 
 
+def has_positive_mix(profile: DataFrame) -> DataFrame:
+    """Profiles with a positive total and no negative category."""
+    ok = (F.col("TotalDuration") > 0) & reduce(lambda a, b: a & b, [F.col(c.column) >= 0 for c in TAXONOMY])
+    return profile.filter(ok)
+
+
 def taste_points(profile: DataFrame) -> DataFrame:
     """Profiles with positive total and no negative category, as vectors of five shares."""
     total = F.col("TotalDuration")
-    ok = (total > 0) & reduce(lambda a, b: a & b, [F.col(c.column) >= 0 for c in TAXONOMY])
-    return profile.filter(ok).select(
+    return has_positive_mix(profile).select(
         "Contract",
         *[(F.col(c.column).cast("double") / total.cast("double")).alias(s) for c, s in zip(TAXONOMY, SHARE_COLUMNS)],
     )

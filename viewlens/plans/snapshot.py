@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.operators import snapshot as snap
 from viewlens.plans.profiles import CUSTOMER_PROFILE_SQL, customer_profile
 from viewlens.sources.log import read_table
 from viewlens.sources.tables import materialize
-from viewlens.session import work_dir
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,12 +38,17 @@ def _previous(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merges this period's profiles into the published behaviour table and stores the result.
 
-    The merged table is written to a new folder and only then becomes the
-    table, so a failed run leaves the previous table whole and a rerun with
-    the same inputs writes the same rows.
+    The merged rows are written as a new version folder of the table
+    (``table_path/version=<time>-<id>``, or a new work folder); earlier
+    versions are left as they are, and the newest complete version is the
+    table.  A rerun with the same inputs writes the same rows.
     """
     merged = snap.upsert_profiles(_previous(spark, tables_dir), customer_profile(spark, tables_dir))
-    return materialize(spark, merged, "behavior", table_path, mode="overwrite" if table_path else "errorifexists")
+    target = None
+    if table_path is not None:
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        target = posixpath.join(table_path, f"version={stamp}-{uuid.uuid4().hex[:8]}")
+    return materialize(spark, merged, "behavior", target)
 
 
 def snapshot_vs_current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from viewlens.plans.profiles import CUSTOMER_PROFILE_SQL
 from viewlens.session import work_dir
 from viewlens.sources.log import table_path
 from viewlens.streaming import jobs
-from viewlens.streaming.sinks import read_stream, run_to_end
+from viewlens.streaming.sinks import read_epochs, read_stream, run_to_end
 
 
 def _paths(spark: SparkSession, work: str | None, job: str) -> jobs.StreamPaths:
@@ -52,7 +52,7 @@ def stream_profile(
     paths = _paths(spark, work, "stream-profile")
     run_to_end(jobs.profile_stream(jobs.read_log_stream(spark, table_path(tables_dir, "watch_log")), paths))
     if report_date is None:
-        last = spark.read.parquet(paths.table("totals")).select(F.max(F.array_max("days"))).first()[0]
+        last = read_epochs(spark, paths.table("totals")).select(F.max(F.array_max("days"))).first()[0]
         report_date = last + dt.timedelta(days=1)
     return jobs.streamed_profile(spark, paths, report_date)
 

@@ -1,15 +1,17 @@
 """Sources and exactly-once sinks for the streaming jobs.
 
-Every micro-batch writes its output to its own folder, ``epoch=<batch id>``,
-in overwrite mode.  A batch replayed after a restart rewrites the same folder,
-so each output is committed exactly once; the checkpoint records which
-batches are done.  Readers take the union of the epoch folders, or for an
-upserted table the latest row of each key.
+Every micro-batch writes its output to a new folder ``epoch=<batch id>/run=<id>``.
+A batch replayed after a restart writes another run of the same epoch with
+the same rows, and readers keep one run per epoch, so each output counts
+exactly once and nothing is ever deleted; the checkpoint records which
+batches are done.  Readers take the union of the epochs, or for an upserted
+table the latest row of each key.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,22 +37,20 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
 
 
 def epoch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>``, idempotently."""
+    """A ``foreachBatch`` function writing each micro-batch to a new ``path/epoch=<id>/run=<id>`` folder."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(path, f"epoch={epoch_id}"))
+        run = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(posixpath.join(path, f"epoch={epoch_id}", f"run={run}"))
 
     return write
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows a job's epochs wrote (empty with ``schema`` when none has written yet)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # a stream that has not committed any batch has no folder yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))
-        raise
+def read_epochs(spark: SparkSession, path: str) -> DataFrame:
+    """All rows the epochs of a sink wrote, one run per epoch, with the ``epoch`` column."""
+    rows = spark.read.parquet(path)
+    first_run = rows.groupBy("epoch").agg(F.min("run").alias("run"))
+    return rows.join(first_run, ["epoch", "run"], "left_semi").drop("run")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
