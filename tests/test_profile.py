@@ -2,9 +2,13 @@ import datetime as dt
 
 import pytest
 
-from tests.oracle import assert_same_rows
-from viewlens.model import PROFILE_COLUMNS, PROFILE_SCHEMA
+from tests.oracle import assert_same_rows, rows_of_spark
+from viewlens.model import PROFILE_COLUMNS, PROFILE_SCHEMA, Period
+from viewlens.operators.prepare import records
+from viewlens.operators.profile import customer_profile, profile_from_daily
+from viewlens.operators.usage import active_days, daily_summary
 from viewlens.plans import profiles
+from viewlens.plans.common import log_table
 
 
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
@@ -34,12 +38,6 @@ def test_range_profile_names_missing_day(spark, small):
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_single_aggregate_equals_step_by_step_composition(spark, scale, request):
-    from tests.oracle import rows_of_spark
-    from viewlens.operators.prepare import records
-    from viewlens.operators.profile import profile_from_daily
-    from viewlens.operators.usage import active_days, daily_summary
-    from viewlens.plans.common import log_table
-
     tables_dir = request.getfixturevalue(scale)
     recs = records(log_table(spark, tables_dir))
     composed = profile_from_daily(daily_summary(recs), active_days(recs), dt.date(2026, 7, 1))
@@ -47,11 +45,6 @@ def test_single_aggregate_equals_step_by_step_composition(spark, scale, request)
 
 
 def test_edge_case_log(spark):
-    from tests.oracle import rows_of_spark
-    from viewlens.model import Period
-    from viewlens.operators.profile import customer_profile
-    from viewlens.operators.prepare import records
-
     # Made-up log rows covering every taxonomy code, ties, zeros, NULLs, negatives and odd keys.
     rows = [
         ("20240128.json", "A", "CHANNEL", 10), ("20240128.json", "A", "KPLUS", 20), ("20240129.json", "A", "KPlus", 30),

@@ -7,8 +7,6 @@ row per day to its window task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,7 +205,3 @@ def daily_active(recs: DataFrame) -> DataFrame:
         F.count_if(usable).alias("active"),
         F.count_if(usable & (F.col("_valid") == 1)).alias("valid_active"),
     )
-
-
-def period_of_days(first: dt.date, last: dt.date) -> Period:
-    return Period(first, last)

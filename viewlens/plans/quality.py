@@ -10,7 +10,7 @@ from viewlens.operators import quality
 from viewlens.operators.prepare import categorize, flatten_payload as flatten, records, typed_valid_records
 from viewlens.operators.usage import category_usage as sum_by_type
 from viewlens.operators.usage import pivot_categories as widen
-from viewlens.plans.common import RECORDS_SQL, VALID_SQL, log_table
+from viewlens.plans.common import RECORDS_SQL, log_table
 from viewlens.sources.log import read_table
 from viewlens.sources.tables import materialize
 
