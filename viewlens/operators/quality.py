@@ -180,13 +180,13 @@ def contract_key_variants(log: DataFrame) -> DataFrame:
     )
 
 
-def latest_copy_per_id(log: DataFrame, earliest: bool = False) -> DataFrame:
-    """One row per ``_id``: its latest landing (or earliest, with ``earliest``).
+def latest_copy_per_id(log: DataFrame) -> DataFrame:
+    """One row per ``_id``: its latest landing.
 
     Rows landing at the same time are ordered by TotalDuration, AppName,
     Contract, Mac, _index, _score, _type and file_name, NULL lowest, and the
-    greatest is kept.  A ``max``/``min`` over one ordered struct aggregates
-    partially before the shuffle, so exact copies collapse map-side.
+    greatest is kept.  A ``max`` over one ordered struct aggregates partially
+    before the shuffle, so exact copies collapse map-side.
     """
     tie = [
         F.col("_source.TotalDuration"),
@@ -198,10 +198,11 @@ def latest_copy_per_id(log: DataFrame, earliest: bool = False) -> DataFrame:
         F.col("_type"),
         F.col("file_name"),
     ]
-    if earliest:
-        # Earliest landing first, then the greatest tie-break (NULL lowest).
-        w = Window.partitionBy("_id").orderBy(F.col("landed_at").asc(), *[c.desc_nulls_last() for c in tie])
-        return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*LOG_COLUMNS)
-    best = F.max(F.struct(F.col("landed_at").alias("k0"), *[c.alias(f"k{i + 1}") for i, c in enumerate(tie)],
-                          F.struct(*LOG_COLUMNS).alias("row")))
+    best = F.max(
+        F.struct(
+            F.col("landed_at").alias("k0"),
+            *[c.alias(f"k{i + 1}") for i, c in enumerate(tie)],
+            F.struct(*LOG_COLUMNS).alias("row"),
+        )
+    )
     return log.groupBy("_id").agg(best.alias("_best")).select("_best.row.*").select(*LOG_COLUMNS)

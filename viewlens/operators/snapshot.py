@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions import most_watch, total_duration
@@ -79,8 +79,9 @@ def validation_reasons(snapshot: DataFrame) -> DataFrame:
     values = [number_value(c) for c in DURATION_COLUMNS]
     expected_label = most_watch(values)
     expected_taste = F.concat_ws(" ", *[F.when(v != 0, F.lit(cat.label)) for cat, v in zip(TAXONOMY, values)])
-    cells = [F.col(c) for c in PROFILE_COLUMNS]
-    distinct_rows = F.size(F.collect_set(F.struct(*cells)).over(Window.partitionBy("Contract")))
+    # Distinct rows per contract: a partially aggregated distinct count, joined back.
+    cells = F.struct(*[F.col(c) for c in PROFILE_COLUMNS])
+    per_contract = snapshot.groupBy("Contract").agg(F.countDistinct(cells).alias("_distinct_rows"))
     checks = [
         ("bad_number", ~numbers_ok),
         ("bad_date", ~dates_ok),
@@ -90,7 +91,7 @@ def validation_reasons(snapshot: DataFrame) -> DataFrame:
         ("taste_mismatch", numbers_ok & (F.coalesce(F.col("taste"), F.lit("")) != expected_taste)),
         ("duplicate_contract", F.col("_distinct_rows") >= 2),
     ]
-    flagged = snapshot.withColumn("_distinct_rows", distinct_rows).withColumn(
+    flagged = snapshot.join(per_contract, "Contract").withColumn(
         "reasons",
         F.array_sort(F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())),
     )
