@@ -2,8 +2,8 @@
 
 A global ``Window.orderBy`` with no partition sends every row to a single
 task.  Instead: top-n uses ``orderBy().limit()`` (a per-partition top-n),
-top-n per group ranks inside salted sub-groups first, and global ranks come
-from a range-partitioned count of larger values.
+top-n per group uses a window group limit (a partial top-n in every map task),
+and global ranks come from a range-partitioned count of larger values.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from viewlens.functions import taste_size
 from viewlens.model import TAXONOMY
 
-# Sub-groups per group when ranking within a few large groups.
-RANK_SALTS = 64
-
 
 def top_n(df: DataFrame, n: int, order: list[Column], columns: list[str]) -> DataFrame:
     """The first ``n`` rows by ``order``, numbered from 1 in a ``rank`` column."""
@@ -24,20 +21,16 @@ def top_n(df: DataFrame, n: int, order: list[Column], columns: list[str]) -> Dat
     return page.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *columns)
 
 
-def top_n_per_group(df: DataFrame, group: str, n: int, order: list[Column], key: str) -> DataFrame:
+def top_n_per_group(df: DataFrame, group: str, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows by ``order`` within each value of ``group``, with ``rank``.
 
-    Rows are first ranked inside (group, hash of ``key``) sub-groups, keeping
-    each sub-group's first ``n``; the group's first ``n`` are among those, so
-    the final ranking sees at most ``RANK_SALTS * n`` rows per group however
-    large the group is.
+    A row-number window filtered to ``n`` plans as a window group limit: each
+    map task keeps only its first ``n`` rows per group before the shuffle, so
+    the final ranking sees at most ``n`` rows per task and group however large
+    the group is.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(key)), F.lit(RANK_SALTS)))
-    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order))).filter(
-        F.col("_r") <= n
-    )
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
-    return ranked.filter(F.col("rank") <= n).drop("_salt", "_r")
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return ranked.filter(F.col("rank") <= n)
 
 
 def dense_descending_rank(df: DataFrame, value: str, partitions: int = 64) -> DataFrame:

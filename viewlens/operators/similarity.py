@@ -58,7 +58,7 @@ def direction_classes(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     keyed = points.withColumn("_g", g).withColumn(
         "key", F.array(*[(c / F.col("_g")).cast("bigint") for c in cols])
     ).drop("_g")
-    first = top_n_per_group(keyed.select("key", "Contract"), "key", k + 1, [F.col("Contract").asc()], "Contract")
+    first = top_n_per_group(keyed.select("key", "Contract"), "key", k + 1, [F.col("Contract").asc()])
     heads = first.groupBy("key").agg(F.sort_array(F.collect_list("Contract")).alias("heads"))
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     norm = F.sqrt(F.aggregate("key", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))

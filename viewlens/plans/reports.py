@@ -24,7 +24,7 @@ def top_contracts_per_category(spark: SparkSession, tables_dir: str, n: int = 10
     """For each category, the ``n`` subscribers who watched it most."""
     long = ranking.unpivot_categories(customer_profile(spark, tables_dir)).filter(F.col("seconds") > 0)
     order = [F.col("seconds").desc(), F.col("Contract").asc()]
-    return ranking.top_n_per_group(long, "Category", n, order, "Contract").select(
+    return ranking.top_n_per_group(long, "Category", n, order).select(
         "Category", "rank", "Contract", "seconds"
     )
 
