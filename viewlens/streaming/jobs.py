@@ -14,10 +14,8 @@ import datetime as dt
 import posixpath
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from viewlens.functions import is_usable_contract, is_valid_record
 from viewlens.model import DAILY_SUMMARY_COLUMNS, LOG_SCHEMA, PROFILE_COLUMNS
@@ -88,58 +86,42 @@ def ingested_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # Daily summary with a lateness limit ----------------------------------------------------------
 
-_SUMMARY_STATE = "relax long, movie long, child long, sport long, tv long"
-_SUMMARY_OUT = (
-    "Contract string, Date date, RelaxDuration long, MovieDuration long, ChildDuration long, "
-    "SportDuration long, TVDuration long"
-)
-_SUMMARY_ORDER = ("Relax", "Movie", "Child", "Sport", "TV")
-
-
-def _summary_state(key, batches, state):
-    contract, day, close_ms = key
-    if state.hasTimedOut:
-        sums = state.get
-        state.remove()
-        yield pd.DataFrame([[contract, day, *map(int, sums)]], columns=_SUMMARY_OUT_COLUMNS)
-        return
-    sums = list(state.get) if state.exists else [0] * len(_SUMMARY_ORDER)
-    for pdf in batches:
-        for i, label in enumerate(_SUMMARY_ORDER):
-            sums[i] += int(pdf.loc[pdf["Category"] == label, "TotalDuration"].sum(skipna=True))
-    if int(close_ms) <= state.getCurrentWatermarkMs():
-        if state.exists:
-            state.remove()
-        yield pd.DataFrame([[contract, day, *sums]], columns=_SUMMARY_OUT_COLUMNS)
-        return
-    state.update(tuple(sums))
-    state.setTimeoutTimestamp(int(close_ms))
-
-
-_SUMMARY_OUT_COLUMNS = [c.split()[0] for c in _SUMMARY_OUT.split(", ")]
-
 
 def daily_summary_stream(log: DataFrame, paths: StreamPaths, allowed_days: int = 3):
     """Maintains daily category summaries of a log stream, ignoring rows that land too late.
 
     A row is too late when it lands at or after its day + ``allowed_days``
-    00:00; that moment is also when a contract-day closes.  Each contract-day
-    is emitted once, when the watermark passes its close.  The state function
-    receives a group's rows of a micro-batch in Arrow chunks and keeps only
-    five sums, so a hot contract needs no more memory than any other.
+    00:00; that moment is also when its contract-day closes.  A native
+    append-mode aggregation keyed on the close time emits each contract-day
+    once, when landings have passed its close, and drops its state then.
+
+    Two inputs set the event time: accepted rows, timed by their close, and
+    a heartbeat of every landed row, timed by its landing.  Spark's watermark
+    is the smaller of the two, so it follows the landings and never runs
+    ahead of a contract-day's close.  Heartbeat rows are dropped after the
+    union; partial aggregation keeps a hot contract cheap.
     """
     close = F.date_add(F.col("Date"), allowed_days).cast("timestamp_ntz")
-    timed = _event_time(records(log, "_id", "landed_at")).withWatermark("_et", "0 seconds")
+    recs = records(log, "landed_at")
     keep = is_valid_record("Contract", "Category") & (F.col("landed_at") < close)
-    rows = (
-        _after_watermark(timed, keep)
-        .withColumn("close_ms", F.unix_millis(close.cast("timestamp")))
-        .select("Contract", "Date", "close_ms", "Category", "TotalDuration", "_et")
+    accepted = (
+        recs.filter(keep)
+        .select("Contract", "Date", "Category", "TotalDuration", close.cast("timestamp").alias("_close"))
+        .withWatermark("_close", "0 seconds")
     )
-    parts = rows.groupBy("Contract", "Date", "close_ms").applyInPandasWithState(
-        _summary_state, _SUMMARY_OUT, _SUMMARY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    heartbeat = recs.select(
+        F.lit(None).cast("string").alias("Contract"),
+        F.lit(None).cast("date").alias("Date"),
+        F.lit(None).cast("string").alias("Category"),
+        F.lit(None).cast("bigint").alias("TotalDuration"),
+        F.col("landed_at").cast("timestamp").alias("_close"),
+    ).withWatermark("_close", "0 seconds")
+    # Tied to the event-time column, the filter stays above the heartbeat's watermark.
+    rows = accepted.unionByName(heartbeat).filter(
+        F.when(F.col("_close").isNotNull(), F.col("Contract").isNotNull()).otherwise(F.lit(False))
     )
-    return _start(parts, paths, epoch_writer(paths.table("summary")))
+    sums = rows.groupBy("Contract", "Date", "_close").agg(*category_sums())
+    return _start(sums.select(*DAILY_SUMMARY_COLUMNS), paths, epoch_writer(paths.table("summary")))
 
 
 def streamed_daily_summary(spark: SparkSession, paths: StreamPaths) -> DataFrame:
