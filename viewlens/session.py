@@ -15,17 +15,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # a Spark Connect session has no local SparkContext
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and work files."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
-            root = posixpath.dirname(root.rstrip("/"))
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and sc.getCheckpointDir():
+            root = posixpath.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root
@@ -37,6 +44,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Points RDD checkpoints at the shared root when the session has none yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(posixpath.join(shared_root(spark).rstrip("/"), "viewlens-checkpoints"))
+    """Points DataFrame checkpoints at the shared root when the session has no checkpoint folder yet."""
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(posixpath.join(shared_root(spark).rstrip("/"), "viewlens-checkpoints"))
