@@ -1,11 +1,13 @@
 """Landing-area and ledger jobs against reference SQL, and merges against recomputation."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, rows_of_spark
+from viewlens.operators import loads
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile as build_profile
 from viewlens.operators.usage import daily_summary
@@ -71,3 +73,28 @@ def test_rolling_refresh_equals_window_recomputation(spark, small):
     recs = records(both).filter(F.col("Date").between(period.start, period.end))
     assert rows_of_spark(got) == rows_of_spark(build_profile(recs, period))
     assert {r.report_date for r in got.select("report_date").distinct().collect()} == {dt.date(2026, 7, 3)}
+
+
+def test_stored_merge_applies_each_landed_line_once(spark, small, tmp_path):
+    stored = str(tmp_path / "stored")
+    loads.store_summary(spark, daily_summary(records(log_table(spark, small))), stored)
+    landed = parse_good_lines(classify_lines(spark.read.parquet(os.path.join(small, "landing_lines.parquet"))))
+    assert loads.merge_landed_lines(spark, stored, landed) == 1
+    first = rows_of_spark(loads.read_stored_summary(spark, stored))
+    assert loads.merge_landed_lines(spark, stored, landed) == 2
+    assert rows_of_spark(loads.read_stored_summary(spark, stored)) == first
+    both = log_table(spark, small).unionByName(landing.landed_log_rows(spark, small))
+    assert first == rows_of_spark(daily_summary(records(both)))
+
+
+def test_resumed_load_processes_each_pending_file_once(spark, small, tmp_path):
+    ledger, out = str(tmp_path / "ledger"), str(tmp_path / "out")
+    pending = {r.file_name for r in landing.resume_file_load(spark, small).collect()}
+    loaded = landing.resume_daily_load(spark, small, ledger_path=ledger, output_path=out)
+    both = log_table(spark, small).unionByName(landing.landed_log_rows(spark, small))
+    want = daily_summary(records(both.filter(F.col("file_name").isin(sorted(pending)))))
+    assert rows_of_spark(loaded) == rows_of_spark(want)
+    base = spark.read.parquet(os.path.join(small, "load_ledger.parquet"))
+    again = loads.resume_daily_load(spark, both, ledger, out, base_ledger=base)
+    assert again.count() == 0
+    assert rows_of_spark(loads.loaded_summaries(spark, ledger, out)) == rows_of_spark(want)

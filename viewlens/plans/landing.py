@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.model import Period
 from viewlens.operators import landing as ops
+from viewlens.operators import loads
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile as build_profile
 from viewlens.operators.usage import daily_summary
@@ -53,15 +54,36 @@ def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.landing_file_report(_classified(spark, tables_dir))
 
 
-def daily_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_summary_merge(spark: SparkSession, tables_dir: str, stored_path: str | None = None) -> DataFrame:
     """The stored daily summary with the daily summaries of newly landed lines merged in.
 
-    Only contract-days that landed records touch change; the merge adds the
-    landed records' sums to the stored ones.
+    Without ``stored_path`` the stored table is first built from the log in a
+    new work folder.  Only contract-days the landed lines touch change, and a
+    rerun over the same lines adds nothing (see ``loads.merge_landed_lines``).
     """
-    stored = daily_summary(records(log_table(spark, tables_dir)))
-    delta = daily_summary(records(landed_log_rows(spark, tables_dir)))
-    return ops.merge_daily_summaries(stored, delta)
+    if stored_path is None:
+        stored_path = work_dir(spark, "daily-summary")
+        loads.store_summary(spark, daily_summary(records(log_table(spark, tables_dir))), stored_path)
+    landed = src.parse_good_lines(_classified(spark, tables_dir))
+    loads.merge_landed_lines(spark, stored_path, landed)
+    return loads.read_stored_summary(spark, stored_path)
+
+
+def resume_daily_load(
+    spark: SparkSession, tables_dir: str, ledger_path: str | None = None, output_path: str | None = None
+) -> DataFrame:
+    """Runs the daily summary load for every file the ledger does not mark done, and returns its output.
+
+    New ledger rows go to ``ledger_path`` (next to the given ledger table);
+    output goes under ``output_path`` by run and file.
+    """
+    root = work_dir(spark, "daily-load")
+    ledger_path = ledger_path or f"{root}/ledger"
+    output_path = output_path or f"{root}/summaries"
+    both = log_table(spark, tables_dir).unionByName(landed_log_rows(spark, tables_dir))
+    base = read_table(spark, tables_dir, "load_ledger")
+    loads.resume_daily_load(spark, both, ledger_path, output_path, base_ledger=base)
+    return loads.loaded_summaries(spark, ledger_path, output_path)
 
 
 def rolling_profile_refresh(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
