@@ -5,7 +5,7 @@ import pytest
 from tests.oracle import assert_same_rows, rows_of_spark
 from viewlens.model import PROFILE_COLUMNS, PROFILE_SCHEMA, Period
 from viewlens.operators.prepare import records
-from viewlens.operators.profile import customer_profile, profile_from_daily
+from viewlens.operators.profile import customer_profile, monthly_profiles, profile_from_daily
 from viewlens.operators.usage import active_days, daily_summary
 from viewlens.plans import profiles
 from viewlens.plans.common import log_table
@@ -70,3 +70,23 @@ def test_edge_case_log(spark):
         ("F", -4, 0, 0, 0, 0, -4, d(2024, 1, 30), d(2024, 1, 31), 1, 1, "Movie", " TV"),
     ]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_monthly_profiles_match_reference_sql(spark, scale, request):
+    tables_dir = request.getfixturevalue(scale)
+    assert_same_rows(profiles.monthly_profiles(spark, tables_dir), tables_dir, profiles.MONTHLY_PROFILES_SQL)
+
+
+def test_monthly_profiles_split_at_month_end(spark):
+    # Made-up records on both sides of a month end.
+    rows = [("20240131.json", "A", "VOD", 10), ("20240201.json", "A", "RELAX", 5), ("20240202.json", "A", "kplus", 1)]
+    df = spark.createDataFrame(
+        [(f"r{i}", "i", 0, (app, c, None, d), "t", f, None) for i, (f, c, app, d) in enumerate(rows)],
+        "_id string, _index string, _score bigint, _source struct<AppName:string,Contract:string,Mac:string,"
+        "TotalDuration:bigint>, _type string, file_name string, landed_at timestamp_ntz",
+    )
+    got = {r.month: r for r in monthly_profiles(records(df)).collect()}
+    jan, feb = got[dt.date(2024, 1, 1)], got[dt.date(2024, 2, 1)]
+    assert (jan.MovieDuration, jan.frequency, jan.report_date, jan.recency) == (10, 1, dt.date(2024, 2, 1), 1)
+    assert (feb.RelaxDuration, feb.frequency, feb.latest_date, feb.report_date) == (5, 2, dt.date(2024, 2, 1), dt.date(2024, 3, 1))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions import day_bit, days_in_mask, most_watch, recency, taste, total_duration
@@ -49,15 +49,21 @@ def profile_totals(recs: DataFrame, period: Period | None = None) -> DataFrame:
     )
 
 
-def label_profile(totals: DataFrame, report_date: dt.date) -> DataFrame:
-    """Adds total, report day, recency, favourite and taste, and orders the 13 columns."""
+def label_profile(totals: DataFrame, report_date: dt.date | Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Adds total, report day, recency, favourite and taste, and orders the 13 columns.
+
+    ``report_date`` is one day for all rows, or a column giving each row's;
+    ``keep`` names columns to carry in front.
+    """
+    report = report_date if isinstance(report_date, Column) else F.lit(report_date)
     return totals.select(
+        *keep,
         "Contract",
         *DURATION_COLUMNS,
         total_duration().alias("TotalDuration"),
         "latest_date",
-        F.lit(report_date).alias("report_date"),
-        recency(F.lit(report_date), "latest_date").alias("recency"),
+        report.alias("report_date"),
+        recency(report, "latest_date").alias("recency"),
         "frequency",
         most_watch().alias("most_watch"),
         taste().alias("taste"),
@@ -87,3 +93,21 @@ def profile_from_daily(daily: DataFrame, activity: DataFrame, report_date: dt.da
     )
     joined = join_activity(totals, activity)
     return label_profile(joined, report_date).select(*PROFILE_COLUMNS)
+
+
+def monthly_profiles(recs: DataFrame) -> DataFrame:
+    """The behaviour profile of every contract for each calendar month it has a valid record in.
+
+    One aggregation keyed by contract and month; a month's active days are a
+    31-bit day-of-month mask, so no pass is needed to find the log's days.
+    Each month is reported on the first day of the next month.
+    """
+    base = contract_records(recs).filter(F.col("Date").isNotNull()).withColumn("month", F.trunc("Date", "month"))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("Date") - 1)
+    totals = base.groupBy("Contract", "month").agg(
+        *category_sums(),
+        F.max(F.when(F.col("Category").isNotNull(), F.col("Date"))).alias("latest_date"),
+        F.bit_or(day_bit).alias("_days"),
+    ).filter(F.col("latest_date").isNotNull())
+    totals = totals.withColumn("frequency", days_in_mask("_days"))
+    return label_profile(totals, F.add_months("month", 1), keep=("month",)).select("month", *PROFILE_COLUMNS)
