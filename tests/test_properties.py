@@ -5,9 +5,13 @@ import datetime as dt
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from viewlens.functions import day_of_file
+from viewlens.operators.quality import MAC_CLASSES, REJECT_REASONS
+from viewlens.operators.sketches import DURATION_BUCKETS
+from viewlens.plans import estimates, landing, quality
+from viewlens.sources.landing import LINE_CLASSES, classify_lines
+from viewlens.sources.log import read_table
 from viewlens.model import LOG_SCHEMA, Period, TAXONOMY
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile
@@ -87,3 +91,14 @@ def test_profile_equals_plain_python(spark, rows):
 def test_day_of_file_never_raises(spark, name, day):
     df = spark.createDataFrame([(name,)], "file_name string")
     assert df.select(day_of_file("file_name")).first()[0] == day
+
+
+def test_outputs_stay_within_their_vocabularies(spark, odd):
+    assert {r[0] for r in quality.mac_format_audit(spark, odd).select("mac_class").collect()} <= set(MAC_CLASSES)
+    reasons = quality.invalid_record_quarantine(spark, odd).select("reason").distinct().collect()
+    assert {r[0] for r in reasons} == set(REJECT_REASONS)
+    buckets = estimates.duration_histogram(spark, odd).select("bucket").distinct().collect()
+    assert {r[0] for r in buckets} <= set(DURATION_BUCKETS)
+    classes = classify_lines(read_table(spark, odd, "landing_lines")).select("line_class").distinct().collect()
+    assert {r[0] for r in classes} == set(LINE_CLASSES)
+    assert landing.landing_quarantine(spark, odd).count() > 0
