@@ -79,10 +79,9 @@ def test_stored_merge_applies_each_landed_line_once(spark, small, tmp_path):
     stored = str(tmp_path / "stored")
     loads.store_summary(spark, daily_summary(records(log_table(spark, small))), stored)
     landed = parse_good_lines(classify_lines(spark.read.parquet(os.path.join(small, "landing_lines.parquet"))))
-    assert loads.merge_landed_lines(spark, stored, landed) == 1
-    first = rows_of_spark(loads.read_stored_summary(spark, stored))
-    assert loads.merge_landed_lines(spark, stored, landed) == 2
+    first = rows_of_spark(loads.merge_landed_lines(spark, stored, landed))
     assert rows_of_spark(loads.read_stored_summary(spark, stored)) == first
+    assert rows_of_spark(loads.merge_landed_lines(spark, stored, landed)) == first
     both = log_table(spark, small).unionByName(landing.landed_log_rows(spark, small))
     assert first == rows_of_spark(daily_summary(records(both)))
 

@@ -112,13 +112,14 @@ def _current(spark: SparkSession, stored_path: str):
     return (rows[0]["version"], rows[0]["attempt"]) if rows else None
 
 
+def _read_version(spark: SparkSession, stored_path: str, version: int, attempt: str) -> DataFrame:
+    return spark.read.parquet(_summary_path(stored_path, version, attempt)).select(*DAILY_SUMMARY_COLUMNS)
+
+
 def read_stored_summary(spark: SparkSession, stored_path: str) -> DataFrame:
     """The rows of the newest committed version of a stored daily summary."""
     version, attempt = _current(spark, stored_path)
-    rows = spark.read.parquet(posixpath.join(stored_path, "summary"))
-    return rows.filter((F.col("version") == F.lit(version)) & (F.col("attempt") == F.lit(attempt))).select(
-        *DAILY_SUMMARY_COLUMNS
-    )
+    return _read_version(spark, stored_path, version, attempt)
 
 
 def _summary_path(stored_path: str, version: int, attempt: str) -> str:
@@ -130,34 +131,35 @@ def store_summary(spark: SparkSession, summary: DataFrame, stored_path: str) ->
     summary.select(*DAILY_SUMMARY_COLUMNS).write.parquet(_summary_path(stored_path, 0, uuid.uuid4().hex))
 
 
-def merge_landed_lines(spark: SparkSession, stored_path: str, landed: DataFrame) -> int:
+def merge_landed_lines(spark: SparkSession, stored_path: str, landed: DataFrame) -> DataFrame:
     """Adds the daily summaries of landed lines not applied yet to the stored table, as a new version.
 
     ``landed`` has the landed records in the log layout plus ``line_id``.  Each
-    attempt writes the ids of the lines it applies first and its summary rows
-    last, both under its own attempt id; only attempts whose summary was
-    committed count.  A run stopped part way leaves nothing a reader uses, a
-    rerun over the same lines applies none of them twice, and only
-    contract-days the new lines touch change.  Returns the new version.
+    attempt first writes the records it applies (the lines not applied by a
+    committed version), then its summary rows, both under its own attempt id;
+    only attempts whose summary was committed count.  A run stopped part way
+    leaves nothing a reader uses, a rerun over the same lines applies none of
+    them twice, and only contract-days the new lines touch change.  Returns
+    the new version's rows.
     """
-    current = _current(spark, stored_path)
-    if current is None:
+    committed = _committed(spark, stored_path).collect()
+    if not committed:
         raise ValueError(f"no stored daily summary under {stored_path}")
+    current = max((r["version"], r["attempt"]) for r in committed)
+    current = min((r["version"], r["attempt"]) for r in committed if r["version"] == current[0])
     applied_path = posixpath.join(stored_path, "applied")
-    committed = _committed(spark, stored_path)
+    done = spark.createDataFrame([tuple(r) for r in committed], "version long, attempt string")
     try:
-        applied = spark.read.parquet(applied_path).join(committed, ["version", "attempt"], "left_semi")
-        applied = applied.select("line_id")
+        applied = spark.read.parquet(applied_path).join(done, ["version", "attempt"], "left_semi").select("line_id")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         applied = spark.createDataFrame([], "line_id long")
     version, attempt = current[0] + 1, uuid.uuid4().hex
     mine_path = posixpath.join(applied_path, f"version={version}", f"attempt={attempt}")
-    landed.join(applied, "line_id", "left_anti").select("line_id").distinct().write.parquet(mine_path)
-    # Exactly the lines recorded above, whatever lands meanwhile.
-    mine = spark.read.parquet(mine_path)
-    delta = daily_summary(records(landed.join(mine, "line_id", "left_semi")))
-    merged = merge_daily_summaries(read_stored_summary(spark, stored_path), delta)
+    landed.join(applied, "line_id", "left_anti").write.parquet(mine_path)
+    # Exactly the records written above, whatever lands meanwhile.
+    delta = daily_summary(records(spark.read.parquet(mine_path)))
+    merged = merge_daily_summaries(_read_version(spark, stored_path, *current), delta)
     merged.write.parquet(_summary_path(stored_path, version, attempt))
-    return version
+    return _read_version(spark, stored_path, version, attempt)

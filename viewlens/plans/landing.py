@@ -65,8 +65,7 @@ def daily_summary_merge(spark: SparkSession, tables_dir: str, stored_path: str |
         stored_path = work_dir(spark, "daily-summary")
         loads.store_summary(spark, daily_summary(records(log_table(spark, tables_dir))), stored_path)
     landed = src.parse_good_lines(_classified(spark, tables_dir))
-    loads.merge_landed_lines(spark, stored_path, landed)
-    return loads.read_stored_summary(spark, stored_path)
+    return loads.merge_landed_lines(spark, stored_path, landed)
 
 
 def resume_daily_load(
