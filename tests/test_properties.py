@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from viewlens.functions import day_of_file
-from viewlens.operators.quality import MAC_CLASSES, REJECT_REASONS
+from viewlens.operators.quality import MAC_CLASSES, REJECT_REASONS, mac_class
+from viewlens.operators.snapshot import date_value, number_value
 from viewlens.operators.sketches import DURATION_BUCKETS
 from viewlens.plans import estimates, landing, quality
 from viewlens.sources.landing import LINE_CLASSES, classify_lines
@@ -102,3 +104,16 @@ def test_outputs_stay_within_their_vocabularies(spark, odd):
     classes = classify_lines(read_table(spark, odd, "landing_lines")).select("line_class").distinct().collect()
     assert {r[0] for r in classes} == set(LINE_CLASSES)
     assert landing.landing_quarantine(spark, odd).count() > 0
+
+
+def test_text_checks_reject_a_trailing_newline(spark):
+    # Made-up cells, each with a trailing line break.
+    df = spark.createDataFrame(
+        [("12\n", "2026-06-01\n", "AABBCCDDEEFF\n", "20260601.json\n")],
+        "TotalDuration string, latest_date string, Mac string, file_name string",
+    )
+    row = df.select(
+        number_value("TotalDuration").alias("n"), date_value("latest_date").alias("d"),
+        mac_class(F.col("Mac")).alias("m"), day_of_file("file_name").alias("f"),
+    ).first()
+    assert (row.n, row.d, row.m, row.f) == (None, None, "other", None)

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A daily log file name: eight digits of yyyyMMdd, then ".json".
-DAILY_FILE_PATTERN = r"^([0-9]{8})\.json$"
+DAILY_FILE_PATTERN = r"^([0-9]{8})\.json\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -46,7 +46,7 @@ def device_links(recs: DataFrame) -> DataFrame:
     """Distinct (contract, device) edges of valid records; placeholder all-zero addresses link nothing."""
     return (
         valid_records(recs)
-        .filter(F.col("Mac").isNotNull() & ~F.col("Mac").rlike(r"^[0:]*$"))
+        .filter(F.col("Mac").isNotNull() & ~F.col("Mac").rlike(r"^[0:]*\z"))
         .select("Contract", "Mac")
         .distinct()
     )

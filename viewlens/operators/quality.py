@@ -122,10 +122,10 @@ def mac_class(mac: Column) -> Column:
     """Format class of a device address."""
     return (
         F.when(mac.isNull(), F.lit("null"))
-        .when(mac.rlike(r"^[0:]+$"), F.lit("all_zero"))
-        .when(mac.rlike(r"^[0-9A-F]{12}$"), F.lit("upper_hex"))
-        .when(mac.rlike(r"^[0-9A-Fa-f]{12}$") & mac.rlike(r"[a-f]"), F.lit("lower_hex"))
-        .when(mac.rlike(r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}$"), F.lit("colon_hex"))
+        .when(mac.rlike(r"^[0:]+\z"), F.lit("all_zero"))
+        .when(mac.rlike(r"^[0-9A-F]{12}\z"), F.lit("upper_hex"))
+        .when(mac.rlike(r"^[0-9A-Fa-f]{12}\z") & mac.rlike(r"[a-f]"), F.lit("lower_hex"))
+        .when(mac.rlike(r"^[0-9A-Fa-f]{2}(:[0-9A-Fa-f]{2}){5}\z"), F.lit("colon_hex"))
         .otherwise(F.lit("other"))
     )
 

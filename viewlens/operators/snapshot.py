@@ -14,8 +14,8 @@ NUMBER_COLUMNS = (*DURATION_COLUMNS, "TotalDuration", "recency", "frequency")
 DATE_COLUMNS = ("latest_date", "report_date")
 LABELS = tuple(c.label for c in TAXONOMY)
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TYPES = {f.name: f.dataType for f in PROFILE_SCHEMA.fields}
 
 
