@@ -20,8 +20,9 @@ QUANTILE_ACCURACY = 10000
 
 
 def distinct_per_group(df: DataFrame, group: str, value: str, total_label: str | None = None) -> DataFrame:
-    """Estimated distinct ``value`` per ``group``; with ``total_label`` also one overall row."""
-    sketches = df.filter(F.col(value).isNotNull()).groupBy(group).agg(
+    """Estimated distinct non-NULL ``value`` per ``group`` (0 when all are NULL); with ``total_label``
+    also one overall row."""
+    sketches = df.groupBy(group).agg(
         F.hll_sketch_agg(value, HLL_LG_K).alias("_sk")
     )
     per_group = sketches.select(group, F.hll_sketch_estimate("_sk").alias("est"))
