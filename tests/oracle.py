@@ -31,8 +31,16 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if v is None:
+        return (1, "", 0)
+    if isinstance(v, tuple):
+        return (0, "tuple", tuple(_sort_key(x) for x in v))
+    return (0, type(v).__name__, v)
+
+
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple(_sort_key(v) for v in row)
 
 
 def rows_of_spark(df):
