@@ -1,12 +1,13 @@
 """Streaming jobs: final results equal their batch definitions, and a restart loses and repeats nothing."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, rows_of_spark
-from viewlens.model import LOG_SCHEMA
+from viewlens.model import LANDING_SCHEMA, LOG_SCHEMA
 from viewlens.plans import streams
 from viewlens.streaming import jobs
 from viewlens.streaming.sinks import run_to_end
@@ -62,9 +63,43 @@ def test_restart_continues_without_loss_or_repeat(spark, small, tmp_path, start,
     whole = jobs.StreamPaths(str(tmp_path / "whole"))
     run_to_end(start(spark.readStream.schema(LOG_SCHEMA).parquet(str(feed) + "/*"), whole))
     if read is None:
-        import datetime as dt
 
         def read(s, p):
             return jobs.streamed_profile(s, p, dt.date(2026, 7, 1))
 
     assert rows_of_spark(read(spark, paths)) == rows_of_spark(read(spark, whole))
+
+
+def _staged_by(spark, tables_dir, table, folder, day_col):
+    """Writes a table as one Parquet file per landing day, in landing order."""
+    rows = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet"))
+    days = sorted(r[0] for r in rows.select(F.to_date(day_col)).distinct().collect())
+    paths = []
+    for i, day in enumerate(days):
+        path = os.path.join(folder, f"part-{i:03d}")
+        rows.filter(F.to_date(day_col) == F.lit(day)).coalesce(1).write.parquet(path)
+        paths.append(path)
+    return paths
+
+
+@pytest.mark.parametrize(
+    "table,schema,start,read",
+    [
+        ("landing_lines", LANDING_SCHEMA, jobs.ingest_landed_lines, jobs.ingested_records),
+        ("watch_log", LOG_SCHEMA, jobs.landing_hourly_stream, jobs.streamed_landing_hourly),
+    ],
+)
+def test_restart_of_ingest_and_hourly_counts(spark, small, tmp_path, table, schema, start, read):
+    staged = _staged_by(spark, small, table, str(tmp_path / "staged"), "landed_at")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    paths = jobs.StreamPaths(str(tmp_path / "job"))
+    third = max(1, len(staged) // 3)
+    for batch in (staged[:third], staged[third:]):
+        for p in batch:
+            os.rename(p, feed / os.path.basename(p))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(str(feed) + "/*")
+        run_to_end(start(stream, paths))
+    whole = jobs.StreamPaths(str(tmp_path / "whole"))
+    run_to_end(start(spark.readStream.schema(schema).parquet(str(feed) + "/*"), whole))
+    assert rows_of_spark(read(spark, paths)) == rows_of_spark(read(spark, whole))
