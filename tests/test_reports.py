@@ -1,12 +1,13 @@
 """Profile reports, device jobs and estimates against reference SQL or exact counts."""
 
+import datetime as dt
 import math
 
 import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of_sql
 from viewlens.plans import devices, estimates, reports
-from viewlens.plans.common import VALID_SQL
+from viewlens.plans.common import RECORDS_SQL, VALID_SQL
 
 CASES = {
     "period_kpis": (reports.period_kpis, reports.PERIOD_KPIS_SQL),
@@ -123,3 +124,33 @@ def test_sample_keeps_whole_contracts(spark, medium):
     assert abs(len(chosen) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
     expected = sorted((r for r in valid if r[0] in chosen), key=str)
     assert sorted((tuple(r) for r in got), key=str) == expected
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_household_profile_equals_grouped_members(spark, scale, request):
+    tables_dir = request.getfixturevalue(scale)
+    groups = _components_by_union_find(tables_dir)
+    con = duck(tables_dir)
+    rows = con.execute(
+        f"SELECT Contract, Category, TotalDuration, Date FROM ({RECORDS_SQL}) WHERE Contract IS NOT NULL AND Contract <> '0'"
+    ).fetchall()
+    report = con.execute(f"SELECT max(Date) FROM ({RECORDS_SQL})").fetchone()[0] + dt.timedelta(days=1)
+    labels = ["TV", "Movie", "Relax", "Child", "Sport"]
+    want = {}
+    for contract, cat, secs, day in rows:
+        if contract not in groups:
+            continue
+        comp, size = groups[contract]
+        w = want.setdefault(comp, {"size": size, "sums": dict.fromkeys(labels, 0), "days": set(), "latest": None})
+        w["days"].add(day)
+        if cat is not None:
+            w["latest"] = day if w["latest"] is None else max(w["latest"], day)
+            w["sums"][cat] += secs or 0
+    got = {r.component: r for r in devices.household_profile(spark, tables_dir).collect()}
+    assert set(got) == set(want)
+    for comp, w in want.items():
+        r = got[comp]
+        vals = [w["sums"][c] for c in labels]
+        assert r.contracts == w["size"] and [r.TVDuration, r.MovieDuration, r.RelaxDuration, r.ChildDuration, r.SportDuration] == vals
+        assert r.latest_date == w["latest"] and r.frequency == len(w["days"]) and r.report_date == report
+        assert r.most_watch == next(c for c, v in zip(labels, vals) if v == max(vals))

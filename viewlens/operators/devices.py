@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.operators.prepare import valid_records
+from viewlens.functions import days_in_mask
+from viewlens.model import DURATION_COLUMNS, PROFILE_COLUMNS, Period
+from viewlens.operators.prepare import contract_records, valid_records
+from viewlens.operators.profile import MASK_DAYS, label_profile, profile_totals
 from viewlens.session import ensure_checkpoint_dir
 
 
@@ -96,3 +99,30 @@ def device_components(recs: DataFrame) -> DataFrame:
     labels = connected_contracts(nodes, device_links(recs))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("Contract", "component", "size")
+
+
+def household_profiles(recs: DataFrame, period: Period) -> DataFrame:
+    """The behaviour profile of every device group, its contracts taken together.
+
+    Watch time adds up over the group's contracts, the last valid day is the
+    latest of theirs, and active days are the days on which any of them sent
+    a record.  ``component`` names the group by its smallest contract and
+    ``contracts`` counts them; contracts without a device link are groups of
+    one.  Records are first aggregated per contract (day masks for periods up
+    to 64 days), so only one row per contract meets the group table.
+    """
+    groups = device_components(recs).select("Contract", "component", F.col("size").alias("contracts"))
+    per_contract = profile_totals(recs, period, keep_mask=True)
+    joined = per_contract.join(groups, "Contract")
+    sums = [F.sum(c).cast("bigint").alias(c) for c in DURATION_COLUMNS]
+    latest = F.max("latest_date").alias("latest_date")
+    if period.length <= MASK_DAYS:
+        totals = joined.groupBy("component", "contracts").agg(*sums, latest, F.bit_or("_day_mask").alias("_m"))
+        totals = totals.withColumn("frequency", days_in_mask("_m"))
+    else:
+        in_period = F.col("Date").between(F.lit(period.start), F.lit(period.end))
+        days = contract_records(recs).filter(in_period).select("Contract", "Date").distinct().join(groups, "Contract")
+        active = days.groupBy("component").agg(F.count(F.lit(1)).alias("frequency"))
+        totals = joined.groupBy("component", "contracts").agg(*sums, latest).join(active, "component", "left")
+    labelled = label_profile(totals.withColumnRenamed("component", "Contract"), period.report_day, keep=("contracts",))
+    return labelled.select(F.col("Contract").alias("component"), "contracts", *PROFILE_COLUMNS[1:])

@@ -26,11 +26,12 @@ from viewlens.operators.usage import category_sums, join_activity
 MASK_DAYS = 64
 
 
-def profile_totals(recs: DataFrame, period: Period | None = None) -> DataFrame:
+def profile_totals(recs: DataFrame, period: Period | None = None, keep_mask: bool = False) -> DataFrame:
     """Per contract with a usable key: five category sums, latest valid day and active days.
 
     ``recs`` are flat records (``records``) of the period only.  Contracts
-    without a valid record keep a NULL ``latest_date`` here.
+    without a valid record keep a NULL ``latest_date`` here.  With
+    ``keep_mask`` (periods up to 64 days) the day mask is kept as ``_day_mask``.
     """
     base = contract_records(recs)
     aggs = [
@@ -44,8 +45,9 @@ def profile_totals(recs: DataFrame, period: Period | None = None) -> DataFrame:
     else:
         aggs.append(F.countDistinct("Date").alias("_days"))
         freq = F.col("_days")
+    extra = ["_day_mask"] if keep_mask and period is not None and period.length <= MASK_DAYS else []
     return base.groupBy("Contract").agg(*aggs).select(
-        "Contract", *DURATION_COLUMNS, "latest_date", freq.alias("frequency")
+        "Contract", *DURATION_COLUMNS, "latest_date", freq.alias("frequency"), *extra
     )
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.operators import devices
-from viewlens.plans.common import VALID_SQL, log_records
+from viewlens.operators.prepare import records
+from viewlens.plans.common import VALID_SQL, log_records, log_table
+from viewlens.sources.log import log_period
 
 
 def contract_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +20,12 @@ def shared_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.shared_devices(log_records(spark, tables_dir))
 
 
+def household_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The behaviour profile of every household or resold-box chain linked through shared devices."""
+    log = log_table(spark, tables_dir)
+    return devices.household_profiles(records(log), log_period(log))
+
+
 def device_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contracts grouped into households or resold-box chains through shared devices."""
     return devices.device_components(log_records(spark, tables_dir))
