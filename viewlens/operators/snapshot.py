@@ -132,3 +132,25 @@ def compare_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
             "favourite_changed"
         ),
     )
+
+
+def share_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For contracts in both, each category's share of watch time now minus its share before.
+
+    A share is NULL when its profile's total is 0 or less, and so is its change.
+    """
+    def shares(df: DataFrame, prefix: str) -> DataFrame:
+        total = F.col("TotalDuration")
+        return df.select(
+            "Contract",
+            *[
+                F.when(total > 0, F.col(c.column).cast("double") / total.cast("double")).alias(f"{prefix}{c.label}")
+                for c in TAXONOMY
+            ],
+        )
+
+    both = shares(old, "_o").join(shares(new, "_n"), "Contract")
+    return both.select(
+        "Contract",
+        *[(F.col(f"_n{c.label}") - F.col(f"_o{c.label}")).alias(f"{c.label.lower()}_change") for c in TAXONOMY],
+    )

@@ -56,6 +56,11 @@ def snapshot_vs_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.compare_profiles(_previous(spark, tables_dir), customer_profile(spark, tables_dir))
 
 
+def profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber in both the previous export and this period, the change of each category's share."""
+    return snap.share_drift(_previous(spark, tables_dir), customer_profile(spark, tables_dir))
+
+
 def _typed_sql() -> str:
     num = "(regexp_full_match({c}, '-?[0-9]+') AND TRY_CAST({c} AS {t}) IS NOT NULL)"
     day = "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"
@@ -119,3 +124,17 @@ SELECT * FROM f WHERE len(reasons) > 0"""
 
 
 SNAPSHOT_VALIDATION_SQL = _validation_sql()
+
+PROFILE_DRIFT_SQL = f"""WITH n AS ({CUSTOMER_PROFILE_SQL}), o AS ({_PREVIOUS_SQL})
+SELECT n.Contract,
+  CASE WHEN n.TotalDuration > 0 THEN n.TVDuration / n.TotalDuration END
+    - CASE WHEN o.TotalDuration > 0 THEN o.TVDuration / o.TotalDuration END AS tv_change,
+  CASE WHEN n.TotalDuration > 0 THEN n.MovieDuration / n.TotalDuration END
+    - CASE WHEN o.TotalDuration > 0 THEN o.MovieDuration / o.TotalDuration END AS movie_change,
+  CASE WHEN n.TotalDuration > 0 THEN n.RelaxDuration / n.TotalDuration END
+    - CASE WHEN o.TotalDuration > 0 THEN o.RelaxDuration / o.TotalDuration END AS relax_change,
+  CASE WHEN n.TotalDuration > 0 THEN n.ChildDuration / n.TotalDuration END
+    - CASE WHEN o.TotalDuration > 0 THEN o.ChildDuration / o.TotalDuration END AS child_change,
+  CASE WHEN n.TotalDuration > 0 THEN n.SportDuration / n.TotalDuration END
+    - CASE WHEN o.TotalDuration > 0 THEN o.SportDuration / o.TotalDuration END AS sport_change
+FROM n JOIN o ON n.Contract = o.Contract"""
