@@ -103,3 +103,12 @@ def test_restart_of_ingest_and_hourly_counts(spark, small, tmp_path, table, sche
     whole = jobs.StreamPaths(str(tmp_path / "whole"))
     run_to_end(start(spark.readStream.schema(schema).parquet(str(feed) + "/*"), whole))
     assert rows_of_spark(read(spark, paths)) == rows_of_spark(read(spark, whole))
+
+
+def test_streams_over_empty_tables_give_empty_results(spark, tmp_path):
+    folder = tmp_path / "empty"
+    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.parquet(str(folder / "watch_log.parquet"))
+    spark.createDataFrame([], LANDING_SCHEMA).coalesce(1).write.parquet(str(folder / "landing_lines.parquet"))
+    for name in sorted(CASES):
+        df = CASES[name][0](spark, str(folder))
+        assert df.count() == 0, name

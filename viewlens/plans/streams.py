@@ -52,8 +52,8 @@ def stream_profile(
     paths = _paths(spark, work, "stream-profile")
     run_to_end(jobs.profile_stream(jobs.read_log_stream(spark, table_path(tables_dir, "watch_log")), paths))
     if report_date is None:
-        last = read_epochs(spark, paths.table("totals")).select(F.max(F.array_max("days"))).first()[0]
-        report_date = last + dt.timedelta(days=1)
+        last = read_epochs(spark, paths.table("totals"), jobs.TOTALS_SCHEMA).select(F.max(F.array_max("days"))).first()[0]
+        report_date = (last or dt.date.today()) + dt.timedelta(days=1)
     return jobs.streamed_profile(spark, paths, report_date)
 
 

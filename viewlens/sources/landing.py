@@ -11,11 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from viewlens.model import LOG_SCHEMA
+from viewlens.model import LOG_SCHEMA, RECORD_SCHEMA
 
 LINE_CLASSES = ("blank", "bad", "good")
 
+# A parsed landed record: its line id, the record fields, its file and landing time.
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType())]
+    + RECORD_SCHEMA.fields
+    + [T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampNTZType())]
+)
+
 
 def stripped_line(line: Column | str = "line") -> Column:
     """The line without one leading byte-order mark and without surrounding white space."""

@@ -16,17 +16,35 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewlens.functions import is_usable_contract, is_valid_record
-from viewlens.model import DAILY_SUMMARY_COLUMNS, LOG_SCHEMA, PROFILE_COLUMNS
+from viewlens.model import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_SCHEMA, DURATION_COLUMNS, LOG_SCHEMA, PROFILE_COLUMNS
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import label_profile
 from viewlens.operators.usage import category_sums
-from viewlens.sources.landing import bad_lines, classify_lines, parse_good_lines
+from viewlens.sources.landing import PARSED_SCHEMA, bad_lines, classify_lines, parse_good_lines
 from viewlens.streaming.sinks import epoch_writer, latest_per_key, read_epochs, read_stream
 
 
 
+# Row layouts of the stream outputs.
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("Contract", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in DURATION_COLUMNS]
+    + [T.StructField("latest_date", T.DateType()), T.StructField("days", T.ArrayType(T.DateType()))]
+)
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("Category", T.StringType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("seconds", T.LongType()),
+    ]
+)
+FIRST_ARRIVAL_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), T.StructField("row", LOG_SCHEMA)])
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job keeps its checkpoint and its output tables."""
@@ -81,7 +99,7 @@ def ingest_landed_lines(lines: DataFrame, paths: StreamPaths):
 
 def ingested_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Records parsed from the landed lines so far, with their ``line_id``."""
-    return read_epochs(spark, paths.table("records")).drop("epoch")
+    return read_epochs(spark, paths.table("records"), PARSED_SCHEMA).drop("epoch")
 
 
 # Daily summary with a lateness limit ----------------------------------------------------------
@@ -126,7 +144,7 @@ def daily_summary_stream(log: DataFrame, paths: StreamPaths, allowed_days: int =
 
 def streamed_daily_summary(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The emitted contract-days."""
-    return read_epochs(spark, paths.table("summary")).select(*DAILY_SUMMARY_COLUMNS)
+    return read_epochs(spark, paths.table("summary"), DAILY_SUMMARY_SCHEMA).select(*DAILY_SUMMARY_COLUMNS)
 
 
 # Profile with no lateness limit ---------------------------------------------------------------
@@ -150,7 +168,7 @@ def profile_stream(log: DataFrame, paths: StreamPaths):
 
 def streamed_profile(spark: SparkSession, paths: StreamPaths, report_date: dt.date) -> DataFrame:
     """The stored profile: each contract's latest totals, labelled for the report day."""
-    totals = latest_per_key(read_epochs(spark, paths.table("totals")), ["Contract"])
+    totals = latest_per_key(read_epochs(spark, paths.table("totals"), TOTALS_SCHEMA), ["Contract"])
     current = totals.filter(F.col("latest_date").isNotNull()).withColumn("frequency", F.size("days").cast("bigint"))
     return label_profile(current, report_date).select(*PROFILE_COLUMNS)
 
@@ -173,7 +191,7 @@ def landing_hourly_stream(log: DataFrame, paths: StreamPaths, delay: str = "1 ho
 
 def streamed_landing_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Each landing hour and category's latest counts."""
-    return latest_per_key(read_epochs(spark, paths.table("hourly")), ["window_start", "Category"])
+    return latest_per_key(read_epochs(spark, paths.table("hourly"), HOURLY_SCHEMA), ["window_start", "Category"])
 
 
 # First arrival of each record id ---------------------------------------------------------------
@@ -206,7 +224,7 @@ def dedup_stream(log: DataFrame, paths: StreamPaths):
 
 def streamed_first_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The kept first arrival of every id, in the log's layout."""
-    rows = latest_per_key(read_epochs(spark, paths.table("first_arrivals")), ["_id"])
+    rows = latest_per_key(read_epochs(spark, paths.table("first_arrivals"), FIRST_ARRIVAL_SCHEMA), ["_id"])
     return rows.select("row.*").select(*[f.name for f in LOG_SCHEMA.fields])
 
 

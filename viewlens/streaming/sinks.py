@@ -46,9 +46,21 @@ def epoch_writer(path: str):
     return write
 
 
-def read_epochs(spark: SparkSession, path: str) -> DataFrame:
-    """All rows the epochs of a sink wrote, one run per epoch, with the ``epoch`` column."""
-    rows = spark.read.parquet(path)
+def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows the epochs of a sink wrote, one run per epoch, with the ``epoch`` column.
+
+    ``schema`` is the sink's row layout, so a stream that has committed no rows
+    (an empty input) reads as an empty table rather than failing.
+    """
+    empty = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except Exception as err:  # no batch has written yet
+        if "PATH_NOT_FOUND" in str(err):
+            return empty
+        raise
+    if "epoch" not in rows.columns:
+        return empty
     first_run = rows.groupBy("epoch").agg(F.min("run").alias("run"))
     return rows.join(first_run, ["epoch", "run"], "left_semi").drop("run")
 
