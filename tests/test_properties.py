@@ -11,10 +11,10 @@ from viewlens.functions import day_of_file
 from viewlens.operators.quality import MAC_CLASSES, REJECT_REASONS, mac_class
 from viewlens.operators.snapshot import date_value, number_value
 from viewlens.operators.sketches import DURATION_BUCKETS
-from viewlens.plans import estimates, landing, quality
+from viewlens.plans import daily, devices, estimates, landing, models, profiles, quality
 from viewlens.sources.landing import LINE_CLASSES, classify_lines
 from viewlens.sources.log import read_table
-from viewlens.model import LOG_SCHEMA, Period, TAXONOMY
+from viewlens.model import LANDING_SCHEMA, LOG_SCHEMA, Period, TAXONOMY
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile
 
@@ -117,3 +117,21 @@ def test_text_checks_reject_a_trailing_newline(spark):
         mac_class(F.col("Mac")).alias("m"), day_of_file("file_name").alias("f"),
     ).first()
     assert (row.n, row.d, row.m, row.f) == (None, None, "other", None)
+
+
+
+def test_period_jobs_on_an_empty_log_return_empty_tables(spark, tmp_path):
+    folder = tmp_path / "empty"
+    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.parquet(str(folder / "watch_log.parquet"))
+    spark.createDataFrame([], LANDING_SCHEMA).coalesce(1).write.parquet(str(folder / "landing_lines.parquet"))
+    jobs = [
+        profiles.customer_profile,
+        daily.activity_calendar,
+        daily.churn_candidates,
+        daily.latest_valid_day,
+        devices.household_profile,
+        models.churn_propensity,
+        landing.rolling_profile_refresh,
+    ]
+    for job in jobs:
+        assert job(spark, str(folder)).count() == 0, job.__name__

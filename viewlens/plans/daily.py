@@ -11,7 +11,7 @@ from viewlens.model import Period
 from viewlens.operators import timeline, usage
 from viewlens.operators.prepare import records, valid_records
 from viewlens.plans.common import DAILY_SUMMARY_SQL, RECORDS_SQL, VALID_SQL, log_records, log_table, with_daily
-from viewlens.sources.log import log_period
+from viewlens.sources.log import EmptyLogError, log_period
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,10 +105,19 @@ def impossible_watch_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.impossible_days(log_records(spark, tables_dir))
 
 
+def _period_or_empty(log: DataFrame, schema: str):
+    """The log's days, or an empty result of ``schema`` when the log has none."""
+    try:
+        return log_period(log), None
+    except EmptyLogError:
+        return None, log.sparkSession.createDataFrame([], schema)
+
+
 def activity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contract's activity over the log's days as a string of day flags."""
     log = log_table(spark, tables_dir)
-    return timeline.activity_calendar(records(log), log_period(log))
+    whole, empty = _period_or_empty(log, "Contract string, calendar string, active_days int")
+    return empty if whole is None else timeline.activity_calendar(records(log), whole)
 
 
 def retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +128,9 @@ def retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_candidates(spark: SparkSession, tables_dir: str, silent_days: int = 7) -> DataFrame:
     """Subscribers who watched before the log's last ``silent_days`` days but not during them."""
     log = log_table(spark, tables_dir)
-    whole = log_period(log)
+    whole, empty = _period_or_empty(log, "Contract string, latest_date date, seconds bigint, days bigint")
+    if whole is None:
+        return empty
     silent_start = whole.end - dt.timedelta(days=silent_days - 1)
     observed = Period(whole.start, silent_start - dt.timedelta(days=1))
     silent = Period(silent_start, whole.end)
@@ -134,7 +145,8 @@ def active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_valid_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contract's last valid viewing day and its recency against the day after the log."""
     log = log_table(spark, tables_dir)
-    return usage.latest_valid_day(records(log), log_period(log).report_day)
+    whole, empty = _period_or_empty(log, "Contract string, latest_date date, recency int")
+    return empty if whole is None else usage.latest_valid_day(records(log), whole.report_day)
 
 
 DAILY_CATEGORY_USAGE_SQL = f"""

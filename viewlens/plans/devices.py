@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from viewlens.model import PROFILE_SCHEMA
 from viewlens.operators import devices
 from viewlens.operators.prepare import records
 from viewlens.plans.common import VALID_SQL, log_records, log_table
-from viewlens.sources.log import log_period
+from viewlens.sources.log import EmptyLogError, log_period
 
 
 def contract_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +25,13 @@ def shared_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def household_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The behaviour profile of every household or resold-box chain linked through shared devices."""
     log = log_table(spark, tables_dir)
-    return devices.household_profiles(records(log), log_period(log))
+    try:
+        whole = log_period(log)
+    except EmptyLogError:
+        head = [T.StructField("component", T.StringType()), T.StructField("contracts", T.LongType())]
+        schema = T.StructType(head + PROFILE_SCHEMA.fields[1:])
+        return spark.createDataFrame([], schema)
+    return devices.household_profiles(records(log), whole)
 
 
 def device_components(spark: SparkSession, tables_dir: str) -> DataFrame:

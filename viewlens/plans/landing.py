@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.model import Period
+from viewlens.model import PROFILE_SCHEMA, Period
 from viewlens.operators import landing as ops
 from viewlens.operators import loads
 from viewlens.operators.prepare import records
@@ -14,7 +14,7 @@ from viewlens.operators.profile import customer_profile as build_profile
 from viewlens.operators.usage import daily_summary
 from viewlens.plans.common import log_table
 from viewlens.sources import landing as src
-from viewlens.sources.log import log_period, read_table, select_period
+from viewlens.sources.log import EmptyLogError, log_period, read_table, select_period
 from viewlens.sources.tables import materialize, write_parquet
 from viewlens.session import work_dir
 
@@ -88,7 +88,10 @@ def resume_daily_load(
 def rolling_profile_refresh(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """The behaviour profile over the ``days`` days ending at the newest day, landed lines included."""
     both = log_table(spark, tables_dir).unionByName(landed_log_rows(spark, tables_dir))
-    newest = log_period(both).end
+    try:
+        newest = log_period(both).end
+    except EmptyLogError:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
     period = Period(newest - dt.timedelta(days=days - 1), newest)
     return build_profile(records(select_period(both, period, require_all_days=False)), period)
 

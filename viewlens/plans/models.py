@@ -10,7 +10,7 @@ from viewlens.operators import churn, segments, similarity
 from viewlens.plans.common import log_table
 from viewlens.model import DURATION_COLUMNS
 from viewlens.plans.profiles import customer_profile
-from viewlens.sources.log import log_period
+from viewlens.sources.log import EmptyLogError, log_period
 from viewlens.operators.prepare import records
 
 
@@ -28,6 +28,9 @@ def similar_contracts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
 def churn_propensity(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
     """Each subscriber's chance of going silent in the log's last ``horizon_days`` days, from earlier viewing."""
     log = log_table(spark, tables_dir)
-    period = log_period(log)
+    try:
+        period = log_period(log)
+    except EmptyLogError:
+        return spark.createDataFrame([], "Contract string, score double")
     cutoff = period.end - dt.timedelta(days=horizon_days)
     return churn.churn_scores(records(log), period.start, cutoff, horizon_days)

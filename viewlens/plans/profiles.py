@@ -10,12 +10,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.model import Period
+from viewlens.model import PROFILE_SCHEMA, Period
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile as build_profile
 from viewlens.operators.profile import monthly_profiles as build_monthly
 from viewlens.plans.common import RECORDS_SQL
-from viewlens.sources.log import log_period, read_log, select_period, table_path
+from viewlens.sources.log import EmptyLogError, log_period, read_log, select_period, table_path
 
 # Default range of the ad-hoc range report: ten days in the middle of June 2026.
 RANGE_START = "2026-06-10"
@@ -37,7 +37,10 @@ def log_profile(
     """
     log = read_log(spark, log_path)
     if start is None and end is None:
-        whole = log_period(log)
+        try:
+            whole = log_period(log)
+        except EmptyLogError:
+            return spark.createDataFrame([], PROFILE_SCHEMA)
         period = Period.of(whole.start, whole.end, report_date)
     else:
         if start is None or end is None:

@@ -82,6 +82,10 @@ def select_period(log: DataFrame, period: Period, require_all_days: bool = True)
     return selected
 
 
+class EmptyLogError(ValueError):
+    """The log has no record with a daily file name, so it covers no days."""
+
+
 def log_period(log: DataFrame) -> Period:
     """The period a log covers: its first to its last file day, reported the day after.
 
@@ -91,5 +95,5 @@ def log_period(log: DataFrame) -> Period:
 
     row = log.select(day_of_file("file_name").alias("d")).agg(F.min("d"), F.max("d")).first()
     if row is None or row[0] is None:
-        raise ValueError("the log has no record with a daily file name")
+        raise EmptyLogError("the log has no record with a daily file name")
     return Period(row[0], row[1])
