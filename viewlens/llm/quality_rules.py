@@ -35,22 +35,26 @@ RULES = {
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _repeat_words(words: Column) -> list[tuple[str, Column]]:
-    """Steps that count the words lying in five-word windows that occur twice or more in an array of words.
+def _repeat_words() -> list[tuple[str, Column]]:
+    """Steps that count the words lying in five-word windows that occur twice or more, from the words' hashes.
 
-    The windows' hashes are sorted with their positions, so equal windows are
+    Windows are hashed by joining neighbouring hashes: two words, then four, then
+    five.  The windows' hashes are sorted with their positions, so equal windows are
     neighbours; a text without equal windows needs no sorting.
     """
-    window = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 5), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(5)])
-    )
+    size = F.size("hashes")
+
+    def following(left: str, right: str, words: int) -> Column:
+        return F.zip_with(left, F.slice(right, words + 1, size), lambda x, y: F.xxhash64(x, y))
+
     windows, ordered, starts = F.col("windows"), F.col("ordered"), F.col("starts")
     repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-
-    def has_twin(x: Column, i: Column) -> Column:
-        return x["h"].eqNullSafe(F.get(ordered, i - 1)["h"]) | x["h"].eqNullSafe(F.get(ordered, i + 1)["h"])
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
+    twins = F.filter(
+        F.arrays_zip(ordered.alias("a"), F.slice(ordered, 2, F.size(ordered)).alias("b")), lambda t: t["a"]["h"] == t["b"]["h"]
+    )
+    of_twins = F.concat(F.transform("twins", lambda t: t["a"]["i"]), F.transform("twins", lambda t: t["b"]["i"]))
     covered = F.aggregate(
         starts,
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("n")),
@@ -58,9 +62,12 @@ def _repeat_words(words: Column) -> list[tuple[str, Column]]:
         lambda a: a["n"],
     )
     return [
-        ("windows", F.when(F.size(words) > 5, window)),
+        ("pairs", following("hashes", "hashes", 1)),
+        ("fours", following("pairs", "pairs", 2)),
+        ("windows", F.slice(following("fours", "hashes", 4), 1, F.greatest(size - 4, F.lit(0)))),
         ("ordered", F.when(repeats, placed)),
-        ("starts", F.sort_array(F.transform(F.filter(ordered, has_twin), lambda x: x["i"]))),
+        ("twins", twins),
+        ("starts", F.sort_array(F.array_distinct(of_twins))),
         ("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint")),
     ]
 
@@ -85,14 +92,14 @@ def measure(documents: DataFrame) -> DataFrame:
     )
     counts = counts.select(
         "document",
-        "words",
+        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
         "n_symbols",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
     )
-    for name, step in _repeat_words(F.col("words")):
+    for name, step in _repeat_words():
         counts = counts.withColumn(name, step)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return counts.withColumn("base_failed", failed).select("document.*", *MEASURES)
