@@ -24,12 +24,12 @@ ERROR = 0.05
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# What each rule measures, and its cutoffs from mild to strict.
+# Each rule's measure, as one count over another, and its cutoffs from mild to strict.
 RULES = {
-    "symbols_per_word": (F.try_divide("n_symbols", "n_words"), [3.0, 2.0, 1.5, 1.0, 0.75, 0.5, 0.4, 0.3, 0.2, 0.1]),
-    "duplicate_line_share": (F.try_divide("n_dup_lines", "n_lines"), [0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.1]),
-    "repeated_word_share": (F.try_divide("n_repeat_words", "n_words"), [0.18, 0.15, 0.12, 0.1, 0.08, 0.05]),
-    "word_length": (F.try_divide("word_chars", "n_words"), [30.0, 20.0, 16.0, 14.0, 12.0, 10.0]),
+    "symbols_per_word": ("n_symbols", "n_words", [3.0, 2.0, 1.5, 1.0, 0.75, 0.5, 0.4, 0.3, 0.2, 0.1]),
+    "duplicate_line_share": ("n_dup_lines", "n_lines", [0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.1]),
+    "repeated_word_share": ("n_repeat_words", "n_words", [0.18, 0.15, 0.12, 0.1, 0.08, 0.05]),
+    "word_length": ("word_chars", "n_words", [30.0, 20.0, 16.0, 14.0, 12.0, 10.0]),
 }
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -137,7 +137,8 @@ def certified_cutoffs(
     labels = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     labelled = measured.filter(~F.col("base_failed")).join(labels, "doc_id")
     counts = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
-    for name, (value, cutoffs) in RULES.items():
+    for name, (part, whole, cutoffs) in RULES.items():
+        value = F.try_divide(part, whole)
         tests = [
             F.struct(
                 F.lit(-i).alias("mildness"),
@@ -168,8 +169,8 @@ def certified_cutoffs(
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Adds ``kept``: whether a measured document passes the base checks and its language's rules."""
     rejected = F.lit(False)
-    for name, (value, _) in RULES.items():
-        rejected = rejected | F.coalesce(value > cutoffs[name], F.lit(False))
+    for name, (part, whole, _) in RULES.items():
+        rejected = rejected | F.coalesce(F.try_divide(part, whole) > cutoffs[name], F.lit(False))
     judged = measured.drop("kept").join(cutoffs, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("of_lang", *RULES)
 
