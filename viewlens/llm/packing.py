@@ -30,6 +30,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOWS = 32
 # Words whose ids a worker remembers; it starts afresh when there are more.
 REMEMBERED_WORDS = 1 << 20
+# Documents whose words a task holds at once.
+ENCODED_AT_ONCE = 256
 
 # A stretch of a document's tokens: the document's number, its start there and its length.
 Piece = tuple[int, int, int]
@@ -128,8 +130,8 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id:
 
     All sequences are full but the last one of each input partition.  A NULL or
     empty text is its end token alone; repeated rows are packed as often as they
-    occur.  A partition is read as a stream: a task holds the documents of one
-    batch and what is left of earlier ones.
+    occur.  A partition is read as a stream: a task holds a few hundred
+    documents and what is left of earlier ones.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -156,7 +158,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id:
             kinds = [pa.binary() if name == "ids" else pa.int64() for name in _NAMES]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=_NAMES)
 
-        for batch in batches:
+        for batch in (part.slice(at, ENCODED_AT_ONCE) for part in batches for at in range(0, part.num_rows, ENCODED_AT_ONCE)):
             doc_ids = batch.column("doc_id").to_pylist()
             windows = []
             waiting = sum(p[2] for p in left)
