@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import count
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -29,7 +31,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Windows that are balanced together.
 WINDOWS = 32
 # Words whose ids a worker remembers; it starts afresh when there are more.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 21
 # Documents whose words a task holds at once.
 ENCODED_AT_ONCE = 256
 
@@ -37,11 +39,24 @@ ENCODED_AT_ONCE = 256
 Piece = tuple[int, int, int]
 
 
+# Byte-level vocabularies write each byte as one sign: printable ones as they are, the others as those from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
+def _plain(word: bytes) -> bool:
+    """Whether a word consists of lower-case letters in composed form."""
+    if word.isascii():
+        return word.isalpha() and word.islower()
+    text = word.decode()
+    return text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+
+
 class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit integers, for tokenizers that never join words.
+    """Token ids of texts as little-endian 32-bit integers, each distinct word being encoded once.
 
-    Holds for tokenizers that split at white space and drop it, so the ids of a
-    text are those of its words.  Each distinct word is encoded once.
+    For byte-level tokenizers that drop letter case and white space, never join words, and
+    split letters from other characters.
     """
 
     def __init__(self, definition: str):
@@ -50,27 +65,37 @@ class WordTokenizer:
         self._ids: dict[bytes, bytes] = {}
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
-        split = [t.encode().split() if t else [] for t in texts]
+        split = [self._words(t) if t else [] for t in texts]
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         known = self._ids
-        new = list({w for words in split for w in words if w not in known})
-        # Letter case is dropped, and a full stop or comma after a letter is a token of its own.
-        stems = [self._stem(w) for w in new]
-        unknown = list({s for s, _ in stems if s not in known} | {e for _, e in stems if e and e not in known})
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
-        for word, e in zip(unknown, encoded):
-            known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
-        for word, (stem, end) in zip(new, stems):
-            known[word] = known[stem] + known[end] if end else known[stem]
+        self._learn({w for words in split for w in words if w not in known})
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     @staticmethod
-    def _stem(word: bytes) -> tuple[bytes, bytes]:
-        word = word if b"<|" in word else word.lower()
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            return word[:-1], word[-1:]
-        return word, b""
+    def _words(text: str) -> list[bytes]:
+        data = text.encode()
+        # Special tokens count only as they are written.
+        return (data if b"<|" in data else data.lower()).split()
+
+    def _learn(self, words: set[bytes]) -> None:
+        known, encode = self._ids, self._tokenizer.model.tokenize
+        others, ended = [], []
+        for word in words:
+            if _plain(word):
+                # Lower-case letters need none of the tokenizer's preparation.
+                known[word] = array("I", [t.id for t in encode(word.decode("latin-1").translate(_BYTE_SIGNS))]).tobytes()
+            elif word[-1:] in (b".", b",") and _plain(word[:-1]):
+                ended.append(word)
+            else:
+                others.append(word)
+        if ended:
+            self._learn({word[:-1] for word in ended if word[:-1] not in known})
+            others += [mark for mark in (b".", b",") if mark not in known]
+        for word, e in zip(others, self._tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
+            known[word] = array("I", e.ids).tobytes()
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1:]]
 
 
 def spread(pieces: list[Piece], windows: int) -> list[list[Piece]]:
