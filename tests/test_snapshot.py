@@ -4,6 +4,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from viewlens.plans import snapshot
+from viewlens.sources.versions import read_current
 
 CASES = {
     "snapshot_typed_load": (snapshot.snapshot_typed_load, snapshot.SNAPSHOT_TYPED_LOAD_SQL),
@@ -25,5 +26,6 @@ def test_snapshot_job_matches_reference_sql(spark, name, scale, request):
 def test_upsert_rerun_gives_same_table(spark, small, tmp_path):
     target = str(tmp_path / "behavior")
     first = sorted(map(tuple, snapshot.profile_upsert(spark, small, table_path=target).collect()))
-    second = sorted(map(tuple, snapshot.profile_upsert(spark, small, table_path=target + "-2").collect()))
-    assert first == second
+    second = sorted(map(tuple, snapshot.profile_upsert(spark, small, table_path=target).collect()))
+    stored = sorted(map(tuple, read_current(spark, target).collect()))
+    assert first == second == stored

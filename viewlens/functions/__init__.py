@@ -11,8 +11,11 @@ from viewlens.functions.categories import (
 from viewlens.functions.dates import (
     calendar_of_mask,
     day_bit,
+    day_masks,
     day_of_file,
     days_in_mask,
+    days_in_masks,
+    mask_blocks,
     parse_compact_date,
     recency,
 )
@@ -22,12 +25,15 @@ __all__ = [
     "calendar_of_mask",
     "category_of",
     "day_bit",
+    "day_masks",
     "day_of_file",
     "days_in_mask",
+    "days_in_masks",
     "is_known_app",
     "is_usable_contract",
     "is_valid_record",
     "label_of_type",
+    "mask_blocks",
     "most_watch",
     "parse_compact_date",
     "peak_duration",

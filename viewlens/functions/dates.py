@@ -6,9 +6,15 @@ daily file it came in, ``yyyyMMdd.json``.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Days that one 64-bit mask holds.
+MASK_DAYS = 64
+
 # A daily log file name: eight digits of yyyyMMdd, then ".json".
 DAILY_FILE_PATTERN = r"^([0-9]{8})\.json\z"
 
@@ -46,6 +52,28 @@ def days_in_mask(mask: Column | str) -> Column:
     return F.bit_count(_col(mask)).cast("bigint")
 
 
+def mask_blocks(period) -> list:
+    """First day and length of each stretch of at most 64 days that one day mask covers."""
+    return [
+        (period.start + dt.timedelta(days=first), min(MASK_DAYS, period.length - first))
+        for first in range(0, period.length, MASK_DAYS)
+    ]
+
+
+def day_masks(day: Column | str, period) -> dict[str, Column]:
+    """Aggregates that mark the days of a period on which a group has a row, by mask column name."""
+    masks = {}
+    for i, (start, length) in enumerate(mask_blocks(period)):
+        inside = _col(day).between(F.lit(start), F.lit(start + dt.timedelta(days=length - 1)))
+        masks[f"_days_{i}"] = F.bit_or(F.when(inside, day_bit(day, start)))
+    return masks
+
+
+def days_in_masks(masks) -> Column:
+    """Number of days set in several day masks; a NULL mask has none."""
+    return reduce(lambda a, b: a + b, [F.coalesce(days_in_mask(m), F.lit(0)) for m in masks]).cast("bigint")
+
+
 def calendar_of_mask(mask: Column | str, length: int) -> Column:
     """A string of ``length`` day flags, ``'1'`` where the day's bit is set, first day first."""
     return F.reverse(F.lpad(F.bin(F.coalesce(_col(mask), F.lit(0).cast("bigint"))), length, "0"))

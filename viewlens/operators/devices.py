@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.functions import days_in_mask
+from viewlens.functions import day_masks, days_in_masks
 from viewlens.model import DURATION_COLUMNS, PROFILE_COLUMNS, Period
+from viewlens.operators.components import connected_components
 from viewlens.operators.prepare import contract_records, valid_records
-from viewlens.operators.profile import MASK_DAYS, label_profile, profile_totals
-from viewlens.session import ensure_checkpoint_dir
+from viewlens.operators.profile import label_profile, profile_totals
 
 
 def contract_devices(recs: DataFrame) -> DataFrame:
@@ -55,50 +55,26 @@ def device_links(recs: DataFrame) -> DataFrame:
     )
 
 
-def connected_contracts(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Groups contracts reachable from each other through shared devices.
+def contract_links(recs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) from every contract that shares a device to the smallest contract on it.
 
-    Minimum-label propagation over the contract-device graph: each round a
-    device takes the smallest label of its contracts and each contract the
-    smallest label of its devices, then every contract follows its label's own
-    label (pointer jumping), which halves chain lengths.  Labels are
-    checkpointed each round to cut the lineage, so a lost executor recomputes
-    one round only.  Returns Contract and ``component``, the smallest contract
-    of its group.
+    Devices with one contract link nothing and drop out before the search for groups.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = nodes.select("Contract", F.col("Contract").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        device_min = links.join(labels, "Contract").groupBy("Mac").agg(F.min("component").alias("_m"))
-        reached = links.join(device_min, "Mac").groupBy("Contract").agg(F.min("_m").alias("_r"))
-        stepped = labels.join(reached, "Contract", "left").select(
-            "Contract",
-            F.col("component").alias("_old"),
-            F.least("component", F.coalesce("_r", "component")).alias("component"),
-        )
-        hop = stepped.select(F.col("Contract").alias("_c"), F.col("component").alias("_cc"))
-        jumped = stepped.join(hop, stepped["component"] == hop["_c"], "left").select(
-            "Contract",
-            F.least("component", F.coalesce("_cc", "component")).alias("component"),
-            "_old",
-        )
-        # The checkpoint holds each contract's label before and after the round,
-        # so the convergence test reads only that saved table.
-        jumped = jumped.checkpoint()
-        labels = jumped.select("Contract", "component")
-        if jumped.filter(F.col("component") != F.col("_old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"device groups did not settle in {max_rounds} rounds")
+    links = device_links(recs)
+    shared = links.groupBy("Mac").agg(F.min("Contract").alias("b"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    return links.join(shared, "Mac").select(F.col("Contract").alias("a"), "b")
 
 
 def device_components(recs: DataFrame) -> DataFrame:
     """Every contract with a valid record, its group's smallest contract and the group's size."""
     nodes = valid_records(recs).select("Contract").distinct()
-    labels = connected_contracts(nodes, device_links(recs))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("Contract", "component", "size")
+    groups = connected_components(contract_links(recs)).withColumnRenamed("node", "Contract")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return nodes.join(groups.join(sizes, "component"), "Contract", "left").select(
+        "Contract",
+        F.coalesce("component", "Contract").alias("component"),
+        F.coalesce("size", F.lit(1)).cast("bigint").alias("size"),
+    )
 
 
 def household_profiles(recs: DataFrame, period: Period) -> DataFrame:
@@ -108,21 +84,17 @@ def household_profiles(recs: DataFrame, period: Period) -> DataFrame:
     latest of theirs, and active days are the days on which any of them sent
     a record.  ``component`` names the group by its smallest contract and
     ``contracts`` counts them; contracts without a device link are groups of
-    one.  Records are first aggregated per contract (day masks for periods up
-    to 64 days), so only one row per contract meets the group table.
+    one.  Records are first aggregated per contract, active days as day masks, so
+    only one row per contract meets the group table.
     """
     groups = device_components(recs).select("Contract", "component", F.col("size").alias("contracts"))
-    per_contract = profile_totals(recs, period, keep_mask=True)
-    joined = per_contract.join(groups, "Contract")
-    sums = [F.sum(c).cast("bigint").alias(c) for c in DURATION_COLUMNS]
-    latest = F.max("latest_date").alias("latest_date")
-    if period.length <= MASK_DAYS:
-        totals = joined.groupBy("component", "contracts").agg(*sums, latest, F.bit_or("_day_mask").alias("_m"))
-        totals = totals.withColumn("frequency", days_in_mask("_m"))
-    else:
-        in_period = F.col("Date").between(F.lit(period.start), F.lit(period.end))
-        days = contract_records(recs).filter(in_period).select("Contract", "Date").distinct().join(groups, "Contract")
-        active = days.groupBy("component").agg(F.count(F.lit(1)).alias("frequency"))
-        totals = joined.groupBy("component", "contracts").agg(*sums, latest).join(active, "component", "left")
+    masks = list(day_masks("Date", period))
+    joined = profile_totals(recs, period, keep_masks=True).join(groups, "Contract")
+    totals = joined.groupBy("component", "contracts").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in DURATION_COLUMNS],
+        F.max("latest_date").alias("latest_date"),
+        *[F.bit_or(mask).alias(mask) for mask in masks],
+    )
+    totals = totals.withColumn("frequency", days_in_masks(masks))
     labelled = label_profile(totals.withColumnRenamed("component", "Contract"), period.report_day, keep=("contracts",))
     return labelled.select(F.col("Contract").alias("component"), "contracts", *PROFILE_COLUMNS[1:])

@@ -3,12 +3,11 @@
 Columns: watch time per category, total, last valid viewing day, report day,
 recency, active days (any record counts), favourite category and taste.
 
-The whole profile is a single aggregation over one scan.  Active days are a
-64-bit day mask combined with ``bit_or`` when the period has at most 64 days:
-a fixed-width, code-generated hash aggregate with one shuffle and partial
+The whole profile is a single aggregation over one scan.  Active days are
+64-bit day masks, one per 64 days of the period, combined with ``bit_or``: a
+fixed-width, code-generated hash aggregate with one shuffle and partial
 aggregation, so a contract holding a third of all rows costs one row per map
-task.  Longer periods count distinct days instead (two shuffles, the first
-on (contract, day) after partial aggregation).
+task, however long the period is.
 """
 
 from __future__ import annotations
@@ -18,36 +17,34 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.functions import day_bit, days_in_mask, most_watch, recency, taste, total_duration
+from viewlens.functions import day_masks, days_in_mask, days_in_masks, most_watch, recency, taste, total_duration
 from viewlens.model import DURATION_COLUMNS, PROFILE_COLUMNS, Period
 from viewlens.operators.prepare import contract_records
 from viewlens.operators.usage import category_sums, join_activity
 
-MASK_DAYS = 64
-
-
-def profile_totals(recs: DataFrame, period: Period | None = None, keep_mask: bool = False) -> DataFrame:
+def profile_totals(recs: DataFrame, period: Period, keep_masks: bool = False) -> DataFrame:
     """Per contract with a usable key: five category sums, latest valid day and active days.
 
     ``recs`` are flat records (``records``) of the period only.  Contracts
     without a valid record keep a NULL ``latest_date`` here.  With
-    ``keep_mask`` (periods up to 64 days) the day mask is kept as ``_day_mask``.
+    ``keep_masks`` the day masks are kept under their ``day_masks`` names.
     """
-    base = contract_records(recs)
-    aggs = [
-        *category_sums(),
-        F.max(F.when(F.col("Category").isNotNull(), F.col("Date"))).alias("latest_date"),
-    ]
-    if period is not None and period.length <= MASK_DAYS:
-        in_period = F.col("Date").between(F.lit(period.start), F.lit(period.end))
-        aggs.append(F.bit_or(F.when(in_period, day_bit("Date", period.start))).alias("_day_mask"))
-        freq = days_in_mask("_day_mask")
-    else:
-        aggs.append(F.countDistinct("Date").alias("_days"))
-        freq = F.col("_days")
-    extra = ["_day_mask"] if keep_mask and period is not None and period.length <= MASK_DAYS else []
-    return base.groupBy("Contract").agg(*aggs).select(
-        "Contract", *DURATION_COLUMNS, "latest_date", freq.alias("frequency"), *extra
+    masks = day_masks("Date", period)
+    return (
+        contract_records(recs)
+        .groupBy("Contract")
+        .agg(
+            *category_sums(),
+            F.max(F.when(F.col("Category").isNotNull(), F.col("Date"))).alias("latest_date"),
+            *[mask.alias(name) for name, mask in masks.items()],
+        )
+        .select(
+            "Contract",
+            *DURATION_COLUMNS,
+            "latest_date",
+            days_in_masks(masks).alias("frequency"),
+            *(masks if keep_masks else ()),
+        )
     )
 
 

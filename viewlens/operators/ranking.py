@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions import taste_size
 from viewlens.model import TAXONOMY
+from viewlens.session import ensure_checkpoint_dir
 
 
 def top_n(df: DataFrame, n: int, order: list[Column], columns: list[str]) -> DataFrame:
@@ -41,8 +42,11 @@ def dense_descending_rank(df: DataFrame, value: str, partitions: int = 64) -> Da
     before it (one small row per partition) gives the rank.  No step holds all
     values in one task.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
     ordered = counts.repartitionByRange(partitions, F.col(value).desc()).withColumn("_p", F.spark_partition_id())
+    # Saved, as a second computation may cut the ranges elsewhere.
+    ordered = ordered.checkpoint()
     within = ordered.withColumn(
         "_larger_here",
         F.coalesce(

@@ -57,20 +57,21 @@ def _means(assigned: DataFrame) -> dict[int, list[float]]:
     return {r["segment"]: [r[s] for s in SHARE_COLUMNS] for r in rows}
 
 
-def kmeans_segments(points: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_segments(points: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Assigns every point to one of ``k`` segments and adds its segment's centre.
 
     Returned centres are the means of their members, and each point's centre
     is at least as near as any other.  An emptied segment is restarted at the
     point farthest from its centre, so with ``k`` distinct points all segments
-    are used.
+    are used.  Every step lowers the summed distance to the centres, so the
+    search ends by itself.
     """
     ensure_checkpoint_dir(points.sparkSession)
     points = points.checkpoint()
     features = VectorAssembler(inputCols=list(SHARE_COLUMNS), outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50, tol=0.0).fit(features)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("segment", _nearest(centres))
         means = _means(assigned)
         if len(means) < k:

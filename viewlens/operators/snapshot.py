@@ -74,6 +74,9 @@ def type_snapshot(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def validation_reasons(snapshot: DataFrame) -> DataFrame:
     """Every export row failing a check, cells unchanged, with the sorted names of all its failed checks."""
+    digits_only = reduce(
+        lambda a, b: a & b, [F.coalesce(F.col(c).rlike(_INTEGER_TEXT), F.lit(False)) for c in NUMBER_COLUMNS]
+    )
     numbers_ok = reduce(lambda a, b: a & b, [number_value(c).isNotNull() for c in NUMBER_COLUMNS])
     dates_ok = reduce(lambda a, b: a & b, [date_value(c).isNotNull() for c in DATE_COLUMNS])
     values = [number_value(c) for c in DURATION_COLUMNS]
@@ -83,7 +86,7 @@ def validation_reasons(snapshot: DataFrame) -> DataFrame:
     cells = F.struct(*[F.col(c) for c in PROFILE_COLUMNS])
     per_contract = snapshot.groupBy("Contract").agg(F.countDistinct(cells).alias("_distinct_rows"))
     checks = [
-        ("bad_number", ~numbers_ok),
+        ("bad_number", ~digits_only),
         ("bad_date", ~dates_ok),
         ("bad_label", ~label_ok()),
         ("total_mismatch", numbers_ok & (number_value("TotalDuration") != total_duration(values))),

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from viewlens.functions import (
     calendar_of_mask,
     day_bit,
+    day_masks,
     days_in_mask,
+    days_in_masks,
+    mask_blocks,
     most_watch,
     peak_duration,
     taste,
@@ -123,25 +126,13 @@ def activity_calendar(recs: DataFrame, period: Period) -> DataFrame:
     """Each contract's activity over a period as a string of day flags, first day first.
 
     Every record with a non-NULL contract counts, ``'0'`` and unknown apps too.
-    Periods up to 64 days use a day mask; longer ones a set of days.
     """
-    base = recs.filter(F.col("Contract").isNotNull())
-    in_period = F.col("Date").between(F.lit(period.start), F.lit(period.end))
-    if period.length <= 64:
-        out = base.groupBy("Contract").agg(F.bit_or(F.when(in_period, day_bit("Date", period.start))).alias("_m"))
-        return out.select(
-            "Contract",
-            calendar_of_mask("_m", period.length).alias("calendar"),
-            F.coalesce(F.bit_count("_m"), F.lit(0)).cast("int").alias("active_days"),
-        )
-    days = F.sequence(F.lit(period.start), F.lit(period.end))
-    out = base.groupBy("Contract").agg(F.collect_set(F.when(in_period, F.col("Date"))).alias("_d"))
-    return out.select(
-        "Contract",
-        F.concat_ws("", F.transform(days, lambda d: F.when(F.array_contains("_d", d), "1").otherwise("0"))).alias(
-            "calendar"
-        ),
-        F.size("_d").cast("int").alias("active_days"),
+    masks = day_masks("Date", period)
+    marked = recs.filter(F.col("Contract").isNotNull()).groupBy("Contract")
+    marked = marked.agg(*[mask.alias(name) for name, mask in masks.items()])
+    flags = [calendar_of_mask(name, length) for name, (_, length) in zip(masks, mask_blocks(period))]
+    return marked.select(
+        "Contract", F.concat(*flags).alias("calendar"), days_in_masks(masks).cast("int").alias("active_days")
     )
 
 
@@ -205,3 +196,31 @@ def daily_active(recs: DataFrame) -> DataFrame:
         F.count_if(usable).alias("active"),
         F.count_if(usable & (F.col("_valid") == 1)).alias("valid_active"),
     )
+
+
+def monthly_movement(recs: DataFrame) -> DataFrame:
+    """Per calendar month, how many contracts are active, new, kept from the month before, back, or lost.
+
+    Months between the first and the last with an active contract appear even
+    if none is active.  Windows see one row per contract and month.
+    """
+    active = valid_records(recs).filter(F.col("Date").isNotNull())
+    active = active.select("Contract", F.trunc("Date", "month").alias("month")).distinct()
+    order = _by_contract().orderBy("month")
+    placed = active.select("month", F.lag("month").over(order).alias("_before"), F.lead("month").over(order).alias("_next"))
+    next_month = F.add_months("month", 1)
+    gone = F.col("_next").isNull() | (F.col("_next") > next_month)
+    last = F.add_months("month", -1)
+    present = placed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count_if(F.col("_before").isNull()).alias("new_contracts"),
+        F.count_if(F.col("_before") == last).alias("kept"),
+        F.count_if(F.col("_before") < last).alias("returned"),
+    )
+    lost = placed.filter(gone).groupBy(next_month.alias("month")).agg(F.count(F.lit(1)).alias("lost"))
+    months = active.agg(F.min("month").alias("a"), F.max("month").alias("b")).filter(F.col("a").isNotNull())
+    months = months.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    counts = ("active", "new_contracts", "kept", "returned", "lost")
+    return months.join(present, "month", "left").join(lost, "month", "left").select(
+        "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import posixpath
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.operators import snapshot as snap
 from viewlens.plans.profiles import CUSTOMER_PROFILE_SQL, customer_profile
+from viewlens.session import work_dir
 from viewlens.sources.log import read_table
 from viewlens.sources.tables import materialize
+from viewlens.sources.versions import replace_table
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,17 +36,12 @@ def _previous(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merges this period's profiles into the published behaviour table and stores the result.
 
-    The merged rows are written as a new version folder of the table
-    (``table_path/version=<time>-<id>``, or a new work folder); earlier
-    versions are left as they are, and the newest complete version is the
-    table.  A rerun with the same inputs writes the same rows.
+    The merged rows replace those of the versioned table at ``table_path``, or
+    fill one in a new work folder; ``sources.versions.read_current`` reads it.  A rerun
+    with the same inputs gives the same table.
     """
     merged = snap.upsert_profiles(_previous(spark, tables_dir), customer_profile(spark, tables_dir))
-    target = None
-    if table_path is not None:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        target = posixpath.join(table_path, f"version={stamp}-{uuid.uuid4().hex[:8]}")
-    return materialize(spark, merged, "behavior", target)
+    return replace_table(spark, merged, table_path or work_dir(spark, "behavior"))
 
 
 def snapshot_vs_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +89,7 @@ FROM n FULL OUTER JOIN o ON n.Contract = o.Contract"""
 
 def _validation_sql() -> str:
     num = "(regexp_full_match({c}, '-?[0-9]+') AND TRY_CAST({c} AS {t}) IS NOT NULL)"
+    digits_only = " AND ".join(f"coalesce(regexp_full_match({c}, '-?[0-9]+'), false)" for c in snap.NUMBER_COLUMNS)
     nums_ok = " AND ".join(num.format(c=c, t="INTEGER" if c == "recency" else "BIGINT") for c in snap.NUMBER_COLUMNS)
     day = "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"
     dates_ok = " AND ".join(day.format(c=c) for c in snap.DATE_COLUMNS)
@@ -113,7 +107,7 @@ def _validation_sql() -> str:
     TotalDuration, latest_date, report_date, recency, frequency, most_watch, taste)) OVER (PARTITION BY Contract) AS dr
   FROM profile_snapshot),
 f AS (SELECT * EXCLUDE (dr), list_sort(list_filter([
-    CASE WHEN NOT ({nums_ok}) THEN 'bad_number' END,
+    CASE WHEN NOT ({digits_only}) THEN 'bad_number' END,
     CASE WHEN NOT ({dates_ok}) THEN 'bad_date' END,
     CASE WHEN NOT {label_ok} THEN 'bad_label' END,
     CASE WHEN ({nums_ok}) AND TRY_CAST(TotalDuration AS BIGINT) <> {tv} + {mv} + {rx} + {ch} + {sp} THEN 'total_mismatch' END,

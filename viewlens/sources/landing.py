@@ -34,12 +34,14 @@ def stripped_line(line: Column | str = "line") -> Column:
 def is_single_object(text: Column) -> Column:
     """True when the text is exactly one JSON object and nothing else.
 
-    Wrapping the text in brackets makes any trailing text either invalid JSON
-    or a second array element, so both are caught by one parse.
+    The text must parse both as the only element of an array and as the only
+    value inside an object.  Text after the object may complete one of the two,
+    like ``]``, but never both.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     elements = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    return F.coalesce(text.startswith("{") & (elements == 1), F.lit(False))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(text.startswith("{") & (elements == 1) & inside.isNotNull(), F.lit(False))
 
 
 def line_class(line: Column | str = "line") -> Column:
