@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from viewlens.llm.keys import document_key, keep_keyed
 from viewlens.operators.components import connected_components
 from viewlens.sources.log import table_path
 from viewlens.sources.tables import materialize
@@ -115,11 +116,11 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicate_groups(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """The group of every distinct fingerprint: ``fingerprint``, ``component_id`` and ``keeper``.
 
-    ``marked`` has ``doc_id``, ``row`` (unique) and ``fingerprint``, saved, as it
-    is read more than once.  ``component_id`` is the smallest non-NULL doc_id of the
-    group and ``keeper`` the ``row`` that has it, the smallest among repeated ids.
+    ``marked`` has ``doc_id``, ``key`` and ``fingerprint``, saved, as it is read more
+    than once.  ``component_id`` is the smallest non-NULL doc_id of the group and
+    ``keeper`` the ``key`` that has it, the smallest among repeated ids.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
     spark = marked.sparkSession
     prints = materialize(spark, marked.groupBy("fingerprint").agg(first), "fingerprints")
     parts = connected_components(fingerprint_links(prints.select("fingerprint"), max_bits))
@@ -128,7 +129,7 @@ def near_duplicate_groups(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     heads = linked.join(heads, "component").select("fingerprint", "head")
     chosen = F.coalesce("head", "first")
     groups = prints.join(heads, "fingerprint", "left").select(
-        "fingerprint", chosen["doc_id"].alias("component_id"), chosen["row"].alias("keeper")
+        "fingerprint", chosen["doc_id"].alias("component_id"), chosen["key"].alias("keeper")
     )
     return materialize(spark, groups, "near-duplicate-groups")
 
@@ -139,21 +140,14 @@ def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_b
     Returns the columns of ``documents``.  Repeated rows are copies like any
     other; a document without an id stays only if nothing in its group has one.
     """
-    spark, columns = documents.sparkSession, documents.columns
-    carried = documents.select(F.struct(*[documents[c] for c in columns]).alias("document"))
-    text = F.col("document")["text"]
-    marked = materialize(
-        spark,
-        carried.select(
-            "document",
-            F.col("document")["doc_id"].alias("doc_id"),
-            F.monotonically_increasing_id().alias("row"),
-            fingerprint(text, words).alias("fingerprint"),
-        ),
-        "fingerprinted",
+    spark = documents.sparkSession
+    marked = documents.select(
+        "doc_id",
+        document_key(F.col("doc_id"), F.col("text")).alias("key"),
+        fingerprint(F.col("text"), words).alias("fingerprint"),
     )
-    keepers = near_duplicate_groups(marked.select("doc_id", "row", "fingerprint"), max_bits).select("keeper").distinct()
-    return marked.join(keepers, marked["row"] == keepers["keeper"], "left_semi").select("document.*")
+    groups = near_duplicate_groups(materialize(spark, marked, "fingerprinted"), max_bits)
+    return keep_keyed(documents, groups.select(F.col("keeper").alias("key")), "doc_id", "text", once=True)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,9 +158,7 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     without words share fingerprint 0.
     """
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
-    marked = documents.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), fingerprint(F.col("text")).alias("fingerprint")
-    )
+    marked = documents.select("doc_id", F.col("doc_id").alias("key"), fingerprint(F.col("text")).alias("fingerprint"))
     marked = materialize(spark, marked, "fingerprinted")
     groups = near_duplicate_groups(marked).select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlens.llm.keys import document_key, keep_keyed
 from viewlens.sources.log import table_path
 from viewlens.sources.tables import materialize
 
@@ -185,8 +186,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+_DECIDING = ("doc_id", "lang", "text")
+
+
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their columns unchanged."""
-    carried = documents.select(F.struct("*").alias("carried"), "doc_id", "lang", "text")
-    measured = materialize(documents.sparkSession, measure(carried).drop("text"), "measured-documents")
-    return judge(measured, certified_cutoffs(measured, labels)).filter("kept").select("carried.*")
+    marked = documents.select("doc_id", "lang", "text", document_key(*map(F.col, _DECIDING)).alias("key"))
+    measured = materialize(documents.sparkSession, measure(marked).drop("text"), "measured-documents")
+    kept = judge(measured, certified_cutoffs(measured, labels)).filter("kept")
+    return keep_keyed(documents, kept, *_DECIDING)

@@ -81,26 +81,26 @@ def mix_sources(
     last = max(((b - 1) // len(p) * cycle + p[(b - 1) % len(p)] for b, p in zip(blocks, placed)), default=-1)
     turns = [(last + 1) // cycle * len(p) + sum(s < (last + 1) % cycle for s in p) for p in placed]
     plan = spark.createDataFrame(
-        [(s, b, t, p, 1 + sizes[s] // ROWS_PER_PART) for s, b, t, p in zip(names, blocks, turns, placed)],
-        "plan_source string, blocks bigint, turns bigint, slots array<bigint>, parts bigint",
+        [(k, s, blocks[k], turns[k], placed[k], 1 + sizes[s] // ROWS_PER_PART) for k, s in enumerate(names)],
+        "place int, plan_source string, blocks bigint, turns bigint, slots array<bigint>, parts bigint",
     )
     document = documents.select(F.struct("*").alias("document"), F.col("source").alias("source"), F.xxhash64("*").alias("hash"))
     # One row per source, so its size is bounded by the number of sources.
     document = document.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source")))
     part = F.pmod("hash", "parts").alias("part")
-    counted = document.select("source", part).groupBy("source", "part").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counted = document.select("place", part).groupBy("place", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("place").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counted.select(
-        F.col("source").alias("of"), F.col("part").alias("of_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+        "place", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
     numbered = document.withColumn("part", part).withColumn(
-        "row", F.row_number().over(Window.partitionBy("source", "part").orderBy("hash"))
+        "row", F.row_number().over(Window.partitionBy("place", "part").orderBy("hash"))
     )
     index = F.col("offset") + F.col("row") - 1
     turn, slots = F.col("turn"), F.col("slots")
     each = F.size(slots)
     return (
-        numbered.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+        numbered.join(offsets, ["place", "part"])
         .withColumn("index", index)
         .withColumn("block", F.floor(F.col("index") / block_rows))
         .withColumn("turn", F.explode(F.sequence(F.col("block"), F.col("turns") - 1, F.col("blocks"))))
