@@ -13,7 +13,7 @@
 3. Each subscriber ranks at most ``k`` candidates per chosen class by
    similarity, then contract.
 
-Work grows with the classes near each query, never with all pairs, and a
+Work grows with the classes in the cells near each query, and a
 class holding a third of all subscribers contributes only ``k + 1`` rows.
 """
 
