@@ -8,7 +8,6 @@ through thresholds calibrated on other labelled documents, gives its score.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -102,7 +101,7 @@ def fit(texts: list[str], toxic: list[int], share: float) -> ToxicityModel:
     for gain in range(gains.max() + 1):
         near = [(np.sum((gains >= gain) & (labels == kind)) + 0.1) / (np.sum(labels == kind) + 0.2) for kind in (0, 1)]
         exact = [(np.sum((gains == gain) & (labels == kind)) + 0.1) / (np.sum(labels == kind) + 0.2) for kind in (0, 1)]
-        odds = math.sqrt(near[1] / near[0] * exact[1] / exact[0]) * share / max(1 - share, 1e-9)
+        odds = min(near[1] / near[0], exact[1] / exact[0]) * share / max(1 - share, 1e-9)
         scores.append(odds / (1 + odds))
     return ToxicityModel(model.toxic, model.ordinary, tuple(np.maximum.accumulate(scores).tolist()))
 
