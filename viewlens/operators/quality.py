@@ -1,9 +1,8 @@
 """Data-quality operators: rejected records, repeats, late arrivals and format audits.
 
-Repeat measures start from one table of distinct rows with their copy count,
-built by a single partially-aggregated ``groupBy`` over every column.  Every
-later count weighs a distinct row by its copies, so no job shuffles the raw log
-twice.
+Repeat measures start from one table of distinct rows with their copy count.
+Rows are dealt out by record id once, which serves both the grouping of equal
+rows and every count per id.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions import category_of, day_of_file, is_known_app
 from viewlens.functions.text import app_code_form, code_form, contract_key_form
-from viewlens.model import KNOWN_APP_CODES, LOG_SCHEMA, PLACEHOLDER_CONTRACT, SECONDS_PER_DAY
+from viewlens.model import KNOWN_APP_CODES, LOG_SCHEMA, PAYLOAD_SCHEMA, PLACEHOLDER_CONTRACT, SECONDS_PER_DAY
 
 LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
 
@@ -37,8 +36,11 @@ def rejected_records(log: DataFrame) -> DataFrame:
 
 
 def row_copies(log: DataFrame) -> DataFrame:
-    """Distinct log rows (all columns compared) with ``copies``, their number of occurrences."""
-    return log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct log rows (all columns compared) with ``copies``, their number of occurrences.
+
+    The result is partitioned by ``_id``.
+    """
+    return log.repartition("_id").groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def quality_report(log: DataFrame) -> DataFrame:
@@ -180,29 +182,29 @@ def contract_key_variants(log: DataFrame) -> DataFrame:
     )
 
 
-def latest_copy_per_id(log: DataFrame) -> DataFrame:
-    """One row per ``_id``: its latest landing.
+# Fields that decide between rows of one id that landed together, the greatest first, NULL lowest.
+_TIE_BREAK = ("TotalDuration", "AppName", "Contract", "Mac", "_index", "_score", "_type", "file_name")
 
-    Rows landing at the same time are ordered by TotalDuration, AppName,
-    Contract, Mac, _index, _score, _type and file_name, NULL lowest, and the
-    greatest is kept.  A ``max`` over one ordered struct aggregates partially
-    before the shuffle, so exact copies collapse map-side.
+
+def best_row(first: Column) -> Column:
+    """The log row of a group with the greatest ``first``, ties broken by its fields.
+
+    A ``max`` over one ordered struct, which aggregates partially before the
+    shuffle and holds each column once; ``as_log_rows`` restores the row.
     """
-    tie = [
-        F.col("_source.TotalDuration"),
-        F.col("_source.AppName"),
-        F.col("_source.Contract"),
-        F.col("_source.Mac"),
-        F.col("_index"),
-        F.col("_score"),
-        F.col("_type"),
-        F.col("file_name"),
-    ]
-    best = F.max(
-        F.struct(
-            F.col("landed_at").alias("k0"),
-            *[c.alias(f"k{i + 1}") for i, c in enumerate(tie)],
-            F.struct(*LOG_COLUMNS).alias("row"),
-        )
-    )
-    return log.groupBy("_id").agg(best.alias("_best")).select("_best.row.*").select(*LOG_COLUMNS)
+    payload = F.col("_source")
+    fields = [payload[c].alias(c) if c in PAYLOAD_SCHEMA.names else F.col(c) for c in _TIE_BREAK]
+    return F.max(F.struct(first.alias("first"), *fields, payload.isNotNull().alias("has_payload"), "landed_at"))
+
+
+def as_log_rows(best: DataFrame, column: str = "best") -> DataFrame:
+    """Log rows from ``_id`` and the outcome of ``best_row``."""
+    row = F.col(column)
+    payload = F.when(row["has_payload"], F.struct(*[row[c].alias(c) for c in PAYLOAD_SCHEMA.names]))
+    outer = [payload.alias(c) if c == "_source" else row[c].alias(c) for c in LOG_COLUMNS if c != "_id"]
+    return best.select("_id", *outer)
+
+
+def latest_copy_per_id(log: DataFrame) -> DataFrame:
+    """One row per ``_id``: its latest landing, the greatest of those that landed together."""
+    return as_log_rows(log.groupBy("_id").agg(best_row(F.col("landed_at")).alias("best")))

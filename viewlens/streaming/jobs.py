@@ -22,6 +22,7 @@ from viewlens.functions import is_usable_contract, is_valid_record
 from viewlens.model import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_SCHEMA, DURATION_COLUMNS, LOG_SCHEMA, PROFILE_COLUMNS
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import label_profile
+from viewlens.operators.quality import as_log_rows, best_row
 from viewlens.operators.usage import category_sums
 from viewlens.sources.landing import PARSED_SCHEMA, bad_lines, classify_lines, parse_good_lines
 from viewlens.streaming.sinks import epoch_writer, latest_per_key, read_epochs, read_stream
@@ -42,7 +43,6 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("seconds", T.LongType()),
     ]
 )
-FIRST_ARRIVAL_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), T.StructField("row", LOG_SCHEMA)])
 
 
 @dataclass(frozen=True)
@@ -198,34 +198,23 @@ def streamed_landing_hourly(spark: SparkSession, paths: StreamPaths) -> DataFram
 
 
 def dedup_stream(log: DataFrame, paths: StreamPaths):
-    """Keeps the first arrival of every record id and drops later copies.
+    """Appends the first arrival of every record id to the output table, once, and drops later copies.
 
-    A native streaming aggregation per ``_id`` keeps the maximum of one
-    ordered struct: the negated landing time first (so the earliest landing
-    wins), then the tie-break fields, NULL lowest.  In update mode an id is
-    written when its kept row changes, which in landing order happens once,
-    when it first arrives; the reader takes each id's latest write.
+    A native streaming aggregation per ``_id`` remembers the batch in which the
+    id first came, told by the batch's time, which a replay keeps.  Only ids of the
+    running batch pass, each with its earliest landing there, so the log must be fed
+    in landing order.
     """
-    order = [
-        (-F.unix_micros(F.col("landed_at").cast("timestamp"))).alias("k0"),
-        F.col("_source.TotalDuration").alias("k1"),
-        F.col("_source.AppName").alias("k2"),
-        F.col("_source.Contract").alias("k3"),
-        F.col("_source.Mac").alias("k4"),
-        F.col("_index").alias("k5"),
-        F.col("_score").alias("k6"),
-        F.col("_type").alias("k7"),
-        F.col("file_name").alias("k8"),
-    ]
-    row = F.struct(*[F.col(f.name) for f in LOG_SCHEMA.fields]).alias("row")
-    kept = log.groupBy("_id").agg(F.max(F.struct(*order, row)).alias("_best")).select("_id", "_best.row")
-    return _start(kept, paths, epoch_writer(paths.table("first_arrivals")), mode="update")
+    landed = -F.unix_micros(F.col("landed_at").cast("timestamp"))
+    timed = log.withColumn("batch_time", F.current_timestamp())
+    kept = timed.groupBy("_id").agg(F.min("batch_time").alias("first_batch"), best_row(landed).alias("best"))
+    new = kept.filter(F.col("first_batch") == F.current_timestamp())
+    return _start(as_log_rows(new), paths, epoch_writer(paths.table("first_arrivals")), mode="update")
 
 
 def streamed_first_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The kept first arrival of every id, in the log's layout."""
-    rows = latest_per_key(read_epochs(spark, paths.table("first_arrivals"), FIRST_ARRIVAL_SCHEMA), ["_id"])
-    return rows.select("row.*").select(*[f.name for f in LOG_SCHEMA.fields])
+    return read_epochs(spark, paths.table("first_arrivals"), LOG_SCHEMA).select(*LOG_SCHEMA.names)
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
