@@ -70,6 +70,17 @@ def test_restart_continues_without_loss_or_repeat(spark, small, tmp_path, start,
     assert rows_of_spark(read(spark, paths)) == rows_of_spark(read(spark, whole))
 
 
+def test_repeated_ids_are_written_once_however_many_batches_bring_them(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), jobs.StreamPaths(str(tmp_path / "job"))
+    for hour in range(3):
+        # Made-up records: "x" comes again in every batch.
+        rows = [(i, None, None, None, None, "20260101.json", dt.datetime(2026, 1, 2, hour)) for i in ("x", f"y{hour}")]
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        run_to_end(jobs.dedup_stream(spark.readStream.schema(LOG_SCHEMA).parquet(feed), paths))
+    written = spark.read.parquet(paths.table("first_arrivals")).collect()
+    assert sorted((r["_id"], r["landed_at"].hour) for r in written) == [("x", 0), ("y0", 0), ("y1", 1), ("y2", 2)]
+
+
 def _staged_by(spark, tables_dir, table, folder, day_col):
     """Writes a table as one Parquet file per landing day, in landing order."""
     rows = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlens.model import DAILY_SUMMARY_COLUMNS
+from viewlens.model import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_SCHEMA
 from viewlens.operators.landing import merge_daily_summaries, pending_files
 from viewlens.operators.prepare import records, valid_records
 from viewlens.operators.usage import category_sums, daily_summary
@@ -62,7 +62,8 @@ def resume_daily_load(
 
     One Spark job summarises all pending files together, written under
     ``output_path/run=<run_id>/file_name=<file>``; the ledger gets a
-    ``running`` row per file before the job and a ``done`` row after it.
+    ``running`` row per file before the job and a ``done`` row after it, or a
+    ``failed`` one if it raised.
     Files already done are neither read nor written.  Returns the pending
     files that were loaded.
     """
@@ -74,10 +75,14 @@ def resume_daily_load(
     run_id = int(_now().strftime("%Y%m%d%H%M%S")) * 1000 + uuid.uuid4().int % 1000
     started = _now()
     _append_ledger(spark, ledger_path, [(run_id, f, started, None, "running") for f in todo])
-    summary = summary_by_file(log.filter(F.col("file_name").isin(todo)))
-    summary.write.partitionBy("file_name").parquet(posixpath.join(output_path, f"run={run_id}"))
-    finished = _now()
-    _append_ledger(spark, ledger_path, [(run_id, f, started, finished, "done") for f in todo])
+    status = "failed"
+    try:
+        summary = summary_by_file(log.filter(F.col("file_name").isin(todo)))
+        summary.write.partitionBy("file_name").parquet(posixpath.join(output_path, f"run={run_id}"))
+        status = "done"
+    finally:
+        finished = _now()
+        _append_ledger(spark, ledger_path, [(run_id, f, started, finished, status) for f in todo])
     return spark.createDataFrame([(f,) for f in todo], "file_name string")
 
 
@@ -90,9 +95,11 @@ def summary_by_file(log: DataFrame) -> DataFrame:
 
 
 def loaded_summaries(spark: SparkSession, ledger_path: str, output_path: str) -> DataFrame:
-    """Daily summary rows of the runs the ledger marks done, one run per file."""
+    """Daily summary rows of the runs the ledger marks done, one run per file; none before the first load."""
     done = current_ledger(spark, ledger_path).filter(F.col("status") == "done")
     first = done.groupBy("file_name").agg(F.min("run_id").alias("run"))
+    if first.isEmpty():
+        return spark.createDataFrame([], DAILY_SUMMARY_SCHEMA).select(*DAILY_SUMMARY_COLUMNS)
     rows = spark.read.parquet(output_path)
     return rows.join(first, ["run", "file_name"], "left_semi").select(*DAILY_SUMMARY_COLUMNS)
 

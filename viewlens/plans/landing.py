@@ -96,12 +96,20 @@ def rolling_profile_refresh(spark: SparkSession, tables_dir: str, days: int = 30
     return build_profile(records(select_period(both, period, require_all_days=False)), period)
 
 
-def resume_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily files the daily summary load still has to process after a stopped run."""
+def resume_file_load(
+    spark: SparkSession, tables_dir: str, ledger_path: str | None = None, output_path: str | None = None
+) -> DataFrame:
+    """Processes the daily files that a stopped run of the daily summary load left over, and lists them.
+
+    Each file is shown with its last status before this load and its number of rows.
+    See ``resume_daily_load`` for the paths.
+    """
     files = log_table(spark, tables_dir).select("file_name").unionByName(
         read_table(spark, tables_dir, "landing_lines").select("file_name")
     )
-    return ops.pending_files(files, read_table(spark, tables_dir, "load_ledger"))
+    pending = materialize(spark, ops.pending_files(files, read_table(spark, tables_dir, "load_ledger")), "pending-files")
+    resume_daily_load(spark, tables_dir, ledger_path, output_path)
+    return pending
 
 
 def ledger_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
