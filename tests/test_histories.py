@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, rows_of_spark
 from viewlens.model import Period
+from viewlens.operators.forecast import expected_active_days
 from viewlens.operators.histories import merged_key_profile
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile
 from viewlens.operators.pseudonyms import pseudonymous_log
+from viewlens.operators.quality import duplicate_ids, latest_copy_per_id, quality_report
 from viewlens.plans import histories
 from viewlens.plans.common import log_table
+from viewlens.sources.log import read_log, table_path
 
 JUNE = Period.of("2026-06-01", "2026-06-30")
 
@@ -45,3 +48,21 @@ def test_pseudonyms_are_stable_distinct_and_keep_profiles(spark, small):
     got = customer_profile(records(as_log), JUNE).drop("Contract")
     assert rows_of_spark(got) == rows_of_spark(customer_profile(records(log), JUNE).drop("Contract"))
     assert "made-up key" not in shared._jdf.queryExecution().toString()
+
+
+def test_forecast_beats_the_mean_and_reads_no_later_record(spark, medium):
+    recs = records(read_log(spark, table_path(medium, "archive_log")))
+    april = F.col("Date").between("2026-04-01", "2026-04-30")
+    forecast = expected_active_days(recs, histories.FORECAST_MONTHS)
+    assert rows_of_spark(forecast) == rows_of_spark(expected_active_days(recs.filter(~april), histories.FORECAST_MONTHS))
+    true = recs.filter(april).groupBy("Contract").agg(F.countDistinct("Date").alias("days"))
+    both = forecast.join(true, "Contract", "left").fillna(0, ["days"])
+    error = F.sqrt(F.avg((F.col("days") - F.col("expected_days")) ** 2)) / F.stddev_pop("days")
+    assert both.select(error).first()[0] < 0.85
+
+
+@pytest.mark.parametrize("report,exchanges", [(quality_report, 2), (duplicate_ids, 1), (latest_copy_per_id, 1)])
+def test_whole_log_rows_are_shuffled_once(spark, small, report, exchanges):
+    plan = report(log_table(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == exchanges
+    assert plan.count("Exchange hashpartitioning(_id") == 1

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.model import Period
 from viewlens.operators import histories
+from viewlens.operators.forecast import expected_active_days
 from viewlens.operators.prepare import records
 from viewlens.operators.pseudonyms import pseudonymous_log as with_pseudonyms
 from viewlens.plans.common import VALID_SQL, log_records, log_table
@@ -35,6 +36,15 @@ def pseudonymous_log(spark: SparkSession, tables_dir: str, key: bytes | None = N
     return with_pseudonyms(log_table(spark, tables_dir), key or secrets.token_bytes(32))
 
 
+# Months that the forecast of April 2026 learns from.
+FORECAST_MONTHS = ["2025-12", "2026-01", "2026-02", "2026-03"]
+
+
+def frequency_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected active days of every subscriber in April 2026, from the archive's months before."""
+    return expected_active_days(records(read_log(spark, table_path(tables_dir, "archive_log"))), FORECAST_MONTHS)
+
+
 DEVICE_CHURN_SQL = f"""
 WITH s AS (SELECT upper(replace(Mac, ':', '')) AS Mac, Contract, min(Date) AS f, max(Date) AS l FROM ({VALID_SQL})
   WHERE regexp_matches(replace(Mac, ':', ''), '[^0]') GROUP BY 1, 2)
