@@ -146,6 +146,22 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert few.first()["symbols_per_word"] is None
 
 
+def test_languages_with_few_labels_share_cutoffs(spark):
+    # Made-up measures: one large language, four small ones and one without labels; a tenth of each is full of symbols.
+    n, bad = F.col("id"), F.col("id") % 10 == 0
+    small = F.element_at(F.array(*map(F.lit, ["de", "fr", "es", None])), (F.floor(n / 10) % 4 + 1).cast("int"))
+    measured = spark.range(5000).select(
+        n.alias("doc_id"), F.when(n < 3000, "en").when(n < 4500, small).otherwise("it").alias("lang"),
+        F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), F.when(bad, 250).otherwise(1).alias("n_symbols"),
+        F.lit(1).alias("n_lines"), F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"), F.lit(False).alias("base_failed"),
+    )
+    labels = measured.filter("doc_id < 4500").select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
+    cutoffs = quality_rules.certified_cutoffs(measured, labels)
+    assert {(r.of_lang, r.pooled, r.symbols_per_word) for r in cutoffs.collect()} == {("en", False, 2.0), (None, True, 2.0)}
+    dropped = quality_rules.judge(measured, cutoffs).filter("not kept")
+    assert dropped.count() == dropped.filter("doc_id % 10 = 0").count() == 500
+
+
 def test_sketches_of_equal_and_short_texts(documents):
     sketched = text_sketches.with_sketch(documents)
     sizes = {r.doc_id: r.n for r in sketched.select("doc_id", F.size("sketch").alias("n")).collect()}

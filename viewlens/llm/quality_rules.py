@@ -5,12 +5,15 @@ per language: a cutoff is certified if the labelled good documents show, by an e
 binomial test, that it rejects at most MAX_FALSE_REJECTION of them.  Each rule tries
 its cutoffs from the mildest on and stops at the first that fails, which keeps the
 error of the whole sequence at that of one test; the rules and languages share the
-allowed error equally (Bonferroni).
+allowed error equally (Bonferroni).  Languages with too few labels to certify anything
+are tested together, as if they were one, and so are judged by common cutoffs.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,17 +125,34 @@ def _at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k > n * p, 1.0).otherwise(F.aggregate(terms, start, add, lambda a: a["sum"]))
 
 
+def _own_languages(labelled: DataFrame, max_false_rejection: float, error: float) -> tuple[list[str | None], float]:
+    """Languages with enough good documents to be tested alone, and the error allowed to each test.
+
+    Only numbers of documents decide this, never what a rule would reject, so the tests stay valid.
+    """
+
+    def least(strata: int) -> float:
+        return math.log(error / (len(RULES) * strata)) / math.log1p(-max_false_rejection)
+
+    # Each row stands for hundreds of labelled documents.
+    sizes = labelled.filter("good").groupBy("lang").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least(2)).collect()
+    sizes.sort(key=lambda r: (-r["n"], r["lang"] is None, r["lang"] or ""))
+    own = max((k for k, r in enumerate(sizes, 1) if r["n"] >= least(k + 1)), default=0)
+    return [r["lang"] for r in sizes[:own]], error / (len(RULES) * (own + 1))
+
+
 def certified_cutoffs(
     measured: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR
 ) -> DataFrame:
-    """The cutoff of every rule in every language, learned from labelled documents.
+    """The cutoffs of every rule, learned from labelled documents.
 
     ``measured`` has doc_id, ``lang`` and the measures, saved, as it is read more than once; ``labels`` has doc_id and
     ``quality`` (1: good).  With probability 1 - ``error``, no cutoff rejects more than
-    ``max_false_rejection`` of a language's good documents.  Among certified cutoffs the one that
-    best tells bad from good documents is taken, the milder of equals.  Returns ``of_lang`` and one
-    column per rule, NULL where no cutoff is certified or useful; languages without labels
-    have no row.  Documents labelled twice count once, as good if any label says so.
+    ``max_false_rejection`` of a language's good documents, or of those of all languages with
+    few labels together.  Among certified cutoffs the one that best tells bad from good documents
+    is taken, the milder of equals.  Returns ``of_lang``, ``pooled`` and one column per rule, NULL
+    where no cutoff is certified or useful.  The row with ``pooled`` is for all languages without
+    a row of their own.  Documents labelled twice count once, as good if any label says so.
     """
     labels = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
     labels = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
@@ -150,8 +170,9 @@ def certified_cutoffs(
             for i, cut in enumerate(cutoffs)
         ]
         counts.append(F.array(*tests).alias(name))
-    strata = labelled.groupBy("lang").agg(*counts)
-    allowed = error / (len(RULES) * max(1, labelled.select("lang").distinct().count()))
+    own, allowed = _own_languages(labelled, max_false_rejection, error)
+    pooled = ~reduce(or_, [F.col("lang").eqNullSafe(F.lit(x)) for x in own], F.lit(False))
+    strata = labelled.groupBy(F.when(~pooled, F.col("lang")).alias("of_lang"), pooled.alias("pooled")).agg(*counts)
 
     def best(name: str) -> Column:
         passes = F.transform(name, lambda t: _at_most(t["lost"], F.col("good"), max_false_rejection) <= allowed)
@@ -164,16 +185,20 @@ def certified_cutoffs(
         )
         return F.array_max(F.filter(gain, lambda t: t["gain"] > 0))["cutoff"].alias(name)
 
-    return strata.select(F.col("lang").alias("of_lang"), *[best(name) for name in RULES])
+    return strata.select("of_lang", "pooled", *[best(name) for name in RULES])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Adds ``kept``: whether a measured document passes the base checks and its language's rules."""
+    """Adds ``kept``: whether a measured document passes the base checks and the rules for its language."""
+    own = cutoffs.filter(~F.col("pooled")).select("of_lang", F.struct(*RULES).alias("own"))
+    common = cutoffs.agg(F.max(F.when(F.col("pooled"), F.struct(*RULES))).alias("common"))
+    judged = measured.drop("kept").join(F.broadcast(own), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    judged = judged.crossJoin(F.broadcast(common))
     rejected = F.lit(False)
     for name, (part, whole, _) in RULES.items():
-        rejected = rejected | F.coalesce(F.try_divide(part, whole) > cutoffs[name], F.lit(False))
-    judged = measured.drop("kept").join(cutoffs, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("of_lang", *RULES)
+        cutoff = F.when(F.col("own").isNotNull(), F.col("own")[name]).otherwise(F.col("common")[name])
+        rejected = rejected | F.coalesce(F.try_divide(part, whole) > cutoff, F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("of_lang", "own", "common")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
