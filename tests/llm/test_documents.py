@@ -111,6 +111,20 @@ def test_fair_schedule_stays_within_one_block():
             assert abs(sum(s < now for s in own) - now * share / 200) < 1
 
 
+def test_long_mixture_keeps_target_weights(spark):
+    # One source has a third of all documents, 19 others share the rest.
+    source = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 19))
+    documents = spark.range(19 * 3 * 300).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mixed = source_mixing.mix_sources(documents, block_rows=1).select("mix_slot", "source").collect()
+    sizes = {r.source: r["count"] for r in documents.groupBy("source").count().collect()}
+    total = sum(n**source_mixing.SHARE_EXPONENT for n in sizes.values())
+    assert sorted(r.mix_slot for r in mixed) == list(range(len(mixed))) and len(mixed) > 20_000
+    seen = dict.fromkeys(sizes, 0)
+    for now, r in enumerate(sorted(mixed), 1):
+        seen[r.source] += 1
+        assert all(abs(seen[s] - now * n**source_mixing.SHARE_EXPONENT / total) < 1 for s, n in sizes.items())
+
+
 def test_mixture_uses_every_document(documents):
     mixed = source_mixing.mix_sources(documents, {"a": 1, "b": 5, None: 1}, block_rows=2)
     first = mixed.filter("mix_pass = 0").drop("mix_slot", "mix_row", "mix_pass")
