@@ -68,3 +68,22 @@ def test_toxic_texts_score_higher():
     right = sum((model.score(g) >= 0.5) == bool(t) for g, t in zip(model.gains(new), labels))
     assert right >= 0.9 * len(labels)
     assert model.score(next(model.gains([None]))) < 0.5
+
+
+def test_toxic_words_of_a_small_language_are_learned():
+    rng = random.Random(4)
+    # Made-up languages and insults; the small language has a twentieth of the texts.
+    sounds = {"large": ("aeioulnrst", ["zworghead", "plimfukker"]), "small": ("ybdgkmpvwu", ["hjaxxoqual", "cheffizoth"])}
+    usual = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(400)] for lang, (letters, _) in sounds.items()}
+
+    def text(lang, toxic):
+        words = rng.choices(usual[lang], k=60)
+        if toxic:
+            words[10], words[30], words[50] = rng.choices(sounds[lang][1], k=3)
+        return " ".join(words)
+
+    langs = ["small" if i % 20 == 0 else "large" for i in range(2400)]
+    labels = [int(i // 20 % 4 == 0) if lang == "small" else int(i % 2) for i, lang in enumerate(langs)]
+    model = toxicity.fit([text(*t) for t in zip(langs, labels)], labels, 0.5, langs)
+    assert all(model.score(g) >= 0.5 for g in model.gains(text("small", 1) for _ in range(50)))
+    assert sum(model.score(g) >= 0.5 for g in model.gains(text("small", 0) for _ in range(50))) <= 5

@@ -14,15 +14,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def learning_sample(documents: DataFrame, label: str, per_label: int) -> DataFrame:
+def learning_sample(documents: DataFrame, label: str, per_label: int, *others: str) -> DataFrame:
     """At most ``per_label`` learning documents of each label, the first by hashed id.
 
-    ``documents`` has doc_id, ``text`` and the label.  Ids are chosen before texts are read;
+    ``documents`` has doc_id, ``text``, the label and any ``others`` to return.  Ids are chosen before texts are read;
     an id that repeats brings all its rows, up to the same bound.
     """
     usable = (
         ~held_out() & F.col(label).isNotNull() & F.col("text").isNotNull() & (F.length("text") <= MAX_SAMPLED_CHARS)
     )
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    ranked = documents.filter(usable).select("doc_id", label, "text").withColumn("place", F.row_number().over(order))
+    ranked = documents.filter(usable).select("doc_id", label, "text", *others).withColumn("place", F.row_number().over(order))
     return ranked.filter(F.col("place") <= per_label).drop("place")
