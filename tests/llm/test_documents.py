@@ -36,11 +36,12 @@ def test_masks_cover_every_pair_within_two_bits():
             assert any(not m & (1 << i | 1 << j) for m in masks)
 
 
-def test_links_connect_what_brute_force_connects(spark):
+@pytest.mark.parametrize("bits", [0, 1, 2])
+def test_links_connect_what_brute_force_connects(spark, bits):
     rng = random.Random(1)
     base = [rng.getrandbits(63) for _ in range(30)]
-    prints = sorted({b ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for b in base for _ in range(12)})
-    links = near_duplicates.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"))
+    prints = sorted({b ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for b in base for _ in range(12)} | {8, 17, 24, 25})
+    links = near_duplicates.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint bigint"), bits)
 
     def groups(pairs):
         root = {p: p for p in prints}
@@ -54,7 +55,7 @@ def test_links_connect_what_brute_force_connects(spark):
             root[max(find(a), find(b))] = min(find(a), find(b))
         return {p: find(p) for p in prints}
 
-    close = [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 2]
+    close = [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= bits]
     assert groups(map(tuple, links.collect())) == groups(close)
 
 

@@ -107,10 +107,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .agg(F.collect_set("fingerprint").alias("members"))
         .filter(F.size("members") > 1)
     )
-    links = meeting.select(F.explode("members").alias("a"), F.array_min("members").alias("b")).filter("a != b").distinct()
-    if max_bits == 1:  # two that meet after a flip on each side differ in two bits
-        links = links.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 1)
-    return links
+    if max_bits == 1:  # members differ in one bit from the meeting point, but in two from each other
+        met = meeting.filter(F.array_contains("members", F.col("meeting")))
+        return met.select(F.explode("members").alias("a"), F.col("meeting").alias("b")).filter("a > b").distinct()
+    return meeting.select(F.explode("members").alias("a"), F.array_min("members").alias("b")).filter("a != b").distinct()
 
 
 def near_duplicate_groups(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
