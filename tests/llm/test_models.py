@@ -1,10 +1,11 @@
 """Conversations, pages and fitted models, on small made-up inputs."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from viewlens.llm import chat_format, language_id, page_text, toxicity
+from viewlens.llm import chat_format, language_id, page_text, samples, toxicity
 
 
 def test_conversations_read_back_as_written(spark):
@@ -87,3 +88,14 @@ def test_toxic_words_of_a_small_language_are_learned():
     model = toxicity.fit([text(*t) for t in zip(langs, labels)], labels, 0.5, langs)
     assert all(model.score(g) >= 0.5 for g in model.gains(text("small", 1) for _ in range(50)))
     assert sum(model.score(g) >= 0.5 for g in model.gains(text("small", 0) for _ in range(50))) <= 5
+
+
+def test_samples_are_ranked_in_parts(spark):
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("kind"), F.lit("a text").alias("text"))
+    sample = samples.learning_sample(documents, "kind", 100)
+    usable = documents.filter(~samples.held_out()).select("kind", F.xxhash64("doc_id").alias("hash"), "doc_id").collect()
+    first = {r.doc_id for kind in (0, 1) for r in sorted(r for r in usable if r.kind == kind)[:100]}
+    assert {r.doc_id for r in sample.collect()} == first and sample.count() == 200
+    # Keys are ranked within a label's parts before anything is ranked within a label.
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Window .*\[kind#\d+L?, part#\d+L?\]", plan)

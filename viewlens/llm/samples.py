@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Longer texts are not sampled, so a sample's size in bytes is bounded too.
 MAX_SAMPLED_CHARS = 20_000
+# Parts in which the documents of a label are ranked first, so that no task ranks all of them.
+PARTS = 64
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -23,6 +25,16 @@ def learning_sample(documents: DataFrame, label: str, per_label: int, *others: s
     usable = (
         ~held_out() & F.col(label).isNotNull() & F.col("text").isNotNull() & (F.length("text") <= MAX_SAMPLED_CHARS)
     )
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    ranked = documents.filter(usable).select("doc_id", label, "text", *others).withColumn("place", F.row_number().over(order))
-    return ranked.filter(F.col("place") <= per_label).drop("place")
+    key = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = documents.filter(usable).select("doc_id", label, "text", *others, key.alias("key"))
+
+    def first(rows: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy("key"))
+        return rows.withColumn("place", place).filter(F.col("place") <= per_label).drop("place")
+
+    # The last key of each label's sample is found without texts.
+    part = F.pmod(F.col("key.hash").bitwiseXOR(F.col("key.text_hash")), F.lit(PARTS)).alias("part")
+    keys = keyed.select(label, "key", part)
+    last = first(first(keys, label, "part"), label).groupBy(label).agg(F.max("key").alias("last"))
+    chosen = keyed.join(F.broadcast(last), label).filter(F.col("key") <= F.col("last"))
+    return first(chosen, label).select("doc_id", label, "text", *others)
