@@ -115,7 +115,8 @@ def importance_weights(documents: DataFrame, gains: np.ndarray) -> DataFrame:
     @F.pandas_udf("n_words bigint, n_features bigint, weight bigint")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            counted = [bucket_counts(t) for t in texts]
+            # One text's counts at a time, as they take more room than most texts.
+            counted = map(bucket_counts, texts)
             rows = [(words, int(counts.sum()), sliced_sum(counts, planes)) for counts, words in counted]
             yield pd.DataFrame(rows, columns=["n_words", "n_features", "weight"], dtype="int64")
 
