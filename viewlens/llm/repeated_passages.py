@@ -39,8 +39,8 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 
 # Bytes of documents in a block, and words of the corpus per range of hashes that one task compares.
-BLOCK_BYTES = 8 << 20
-WORDS_PER_RANGE = 4 << 20
+BLOCK_BYTES = 2 << 20
+WORDS_PER_RANGE = 2 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
@@ -78,9 +78,10 @@ class _Block:
         self.sizes = np.array(sizes, np.int64)
         self.hashes = np.concatenate([*hashes, np.empty(0, np.uint64)])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.document = np.repeat(np.arange(len(sizes)), self.sizes)
-        self.position = np.arange(len(self.hashes)) - self.starts[self.document]
-        self.left = self.sizes[self.document] - self.position
+        # A block has far fewer words than 32-bit numbers can count.
+        self.document = np.repeat(np.arange(len(sizes), dtype=np.int32), self.sizes)
+        self.position = np.arange(len(self.hashes), dtype=np.int32) - self.starts.astype(np.int32)[self.document]
+        self.left = self.sizes.astype(np.int32)[self.document] - self.position
         ids = pc.fill_null(self.batch.column("doc_id").cast(pa.int64()), _NO_ID)
         self.ids = ids.to_numpy(zero_copy_only=False)
 
@@ -149,9 +150,11 @@ def _send(block: int, keys: np.ndarray, ids: np.ndarray | None, ranges: int) ->
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row after the other; memory is given back after each, as workers live on for other tasks."""
     for batch in batches:
         for i in range(batch.num_rows):
             yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            pa.default_memory_pool().release_unused()
 
 
 def _repeated_anchors(block: _Block, answers: list | None, window: int, ranges: int) -> np.ndarray:

@@ -16,25 +16,29 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def learning_sample(documents: DataFrame, label: str, per_label: int, *others: str) -> DataFrame:
+def learning_sample(
+    documents: DataFrame, label: str, per_label: int, *others: str, labels: DataFrame | None = None
+) -> DataFrame:
     """At most ``per_label`` learning documents of each label, the first by hashed id.
 
-    ``documents`` has doc_id, ``text``, the label and any ``others`` to return.  Ids are chosen before texts are read;
-    an id that repeats brings all its rows, up to the same bound.
+    ``documents`` has doc_id, ``text`` and any ``others`` to return, and the label unless
+    ``labels`` has it by doc_id.  Documents are chosen by keys without texts; an id that
+    repeats brings all its rows, up to the same bound.
     """
-    usable = (
-        ~held_out() & F.col(label).isNotNull() & F.col("text").isNotNull() & (F.length("text") <= MAX_SAMPLED_CHARS)
-    )
-    key = F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = documents.filter(usable).select("doc_id", label, "text", *others, key.alias("key"))
+    usable = documents.filter(~held_out() & F.col("text").isNotNull() & (F.length("text") <= MAX_SAMPLED_CHARS))
+    hashed = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
+    keys = usable.select("doc_id", *[c.alias(n) for n, c in hashed.items()], *([] if labels is not None else [label]))
+    if labels is not None:
+        keys = keys.join(labels.select("doc_id", label), "doc_id")
+    keys = keys.filter(F.col(label).isNotNull())
 
     def first(rows: DataFrame, *within: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*within).orderBy("key"))
+        place = F.row_number().over(Window.partitionBy(*within).orderBy("id_hash", "doc_id", "text_hash"))
         return rows.withColumn("place", place).filter(F.col("place") <= per_label).drop("place")
 
-    # The last key of each label's sample is found without texts.
-    part = F.pmod(F.col("key.hash").bitwiseXOR(F.col("key.text_hash")), F.lit(PARTS)).alias("part")
-    keys = keyed.select(label, "key", part)
-    last = first(first(keys, label, "part"), label).groupBy(label).agg(F.max("key").alias("last"))
-    chosen = keyed.join(F.broadcast(last), label).filter(F.col("key") <= F.col("last"))
-    return first(chosen, label).select("doc_id", label, "text", *others)
+    part = F.pmod(F.col("id_hash").bitwiseXOR(F.col("text_hash")), F.lit(PARTS)).alias("part")
+    chosen = first(first(keys.select("*", part), label, "part"), label).drop("part").distinct()
+    # Bounded by ``per_label`` keys of each label.
+    texts = usable.select("doc_id", "text", *others, *[c.alias(n) for n, c in hashed.items()])
+    found = texts.join(F.broadcast(chosen), ["doc_id", *hashed])
+    return first(found, label).select("doc_id", label, "text", *others)

@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made from labelled documents.  Both hold ordinary text;
-one also holds the words, or beginnings of words, that set the toxic documents of each
-language apart.  A short window of words that compresses better with that one resembles
+Two zstandard dictionaries are made from labelled documents.  Both hold the usual words of
+ordinary text; one also holds the words that set the toxic documents of each language apart,
+in all their forms.  A short window of words that compresses better with that one resembles
 toxic text, and the best windows of a document, through thresholds calibrated on other
 labelled documents, give its score.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import zip_longest
 from math import log
 
 import numpy as np
@@ -27,9 +26,9 @@ from viewlens.sources.log import table_path
 WINDOW_WORDS = 6
 # A text's gain is that of so many windows, each less the bytes that differ by chance.
 BEST_WINDOWS = 4
-CHANCE_BYTES = 1
-ORDINARY_BYTES = 16_000
-MAX_TOXIC_BYTES = 4_000
+CHANCE_BYTES = 2
+# Sampled ordinary texts that a word of the common dictionary occurs in at least.
+USUAL_TEXTS = 5
 LEVEL = 3
 # Labelled documents of either kind that the model is fitted on.
 SAMPLE = 2000
@@ -70,7 +69,7 @@ def _surprise(k: int, n: int, p: float) -> float:
 
 
 def _marks(ordinary: list[list[bytes]], toxic: list[list[bytes]]) -> list[bytes]:
-    """Stems that set toxic texts of one language apart, the most frequent first."""
+    """Stems that set toxic texts of one language apart."""
     if not ordinary or not toxic:
         return []
     contexts, holders = _stems(toxic)
@@ -93,7 +92,7 @@ def _marks(ordinary: list[list[bytes]], toxic: list[list[bytes]]) -> list[bytes]
         ends = len(stem) < STEM_BYTES or 2 * longer[stem] <= telling[stem]
         if ends and not any(len(m) >= STEM_BYTES and stem.startswith(m) for m in marks):
             marks.append(stem)
-    return sorted(marks, key=lambda s: -telling[s])
+    return marks
 
 
 @dataclass(frozen=True)
@@ -141,13 +140,13 @@ def fit(texts: list[str], toxic: list[int], share: float, languages: list[str |
     groups: dict[str | None, tuple[list, list]] = {}
     for i in rest:
         groups.setdefault(languages[i] if languages else None, ([], []))[toxic[i]].append(_words(texts[i]))
-    # Languages take turns, so that all have their most frequent stems within the limit.
-    turns = zip_longest(*(_marks(*group) for group in groups.values()))
-    marks = dict.fromkeys(stem for turn in turns for stem in turn if stem)
-    told = b" " + b" ".join(marks)[:MAX_TOXIC_BYTES] + b" "
-    # Short stretches of many documents; what follows is as long in both dictionaries, so that they differ in it alone.
-    each = 1 + ORDINARY_BYTES // (6 * len(kinds[0]))
-    common = b" ".join(b" ".join(w[: max(each, WINDOW_WORDS)]) for w in kinds[0])[:ORDINARY_BYTES]
+    marks = tuple(sorted({mark for group in groups.values() for mark in _marks(*group)}))
+    # Frequent words come last, where references to them are shortest.
+    forms = Counter(word for words in kinds[1] for word in words if word.startswith(marks)).most_common()
+    told = b" " + b" ".join(word for word, _ in reversed(forms)) + b" "
+    usual = Counter(word for words in kinds[0] for word in dict.fromkeys(words) if not word.startswith(marks)).most_common()
+    common = b" ".join(word for word, n in reversed(usual) if n >= USUAL_TEXTS)
+    # What precedes is as long in both dictionaries, so that they differ in the toxic words alone.
     model = ToxicityModel(common + told, common + b" " * len(told))
     tried = range(0, len(texts), 3)
     gains = np.maximum(0, np.fromiter(model.gains(texts[i] for i in tried), int, len(tried)))
@@ -184,7 +183,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(tables_dir, "labels")).filter(F.col("toxic").isNotNull() & ~held_out())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    sample = learning_sample(documents.join(labels, "doc_id"), "toxic", SAMPLE, "lang").collect()
+    sample = learning_sample(documents, "toxic", SAMPLE, "lang", labels=labels).collect()
     sample.sort(key=lambda r: (r["toxic"], r["doc_id"]))
     model = fit([r["text"] for r in sample], [r["toxic"] for r in sample], share, [r["lang"] for r in sample])
     return score_toxicity(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
