@@ -161,6 +161,22 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert few.first()["symbols_per_word"] is None
 
 
+def test_all_rules_together_reject_few_good_documents(spark):
+    # Made-up measures: each rule alone would reject 0.5 % of the good documents, always other ones.
+    n, bad = F.col("id"), F.col("id") % 5 == 0
+    hit = lambda k: bad | (n % 250 == k)
+    measured = spark.range(50000).select(
+        n.alias("doc_id"), F.lit("en").alias("lang"), F.lit(100).alias("n_words"),
+        F.when(hit(1), 3500).otherwise(500).alias("word_chars"), F.when(hit(2), 350).otherwise(1).alias("n_symbols"),
+        F.lit(100).alias("n_lines"), F.when(hit(3), 95).otherwise(0).alias("n_dup_lines"),
+        F.when(hit(4), 19).otherwise(0).alias("n_repeat_words"), F.lit(False).alias("base_failed"),
+    )
+    labels = measured.select("doc_id", F.when(F.col("doc_id") % 5 == 0, 0).otherwise(1).alias("quality"))
+    judged = quality_rules.judge(measured, quality_rules.certified_cutoffs(measured, labels))
+    assert judged.filter("not kept and doc_id % 5 != 0").count() <= 400
+    assert judged.filter("kept and doc_id % 5 = 0").count() == 0
+
+
 def test_languages_with_few_labels_share_cutoffs(spark):
     # Made-up measures: one large language, four small ones and one without labels; a tenth of each is full of symbols.
     n, bad = F.col("id"), F.col("id") % 10 == 0

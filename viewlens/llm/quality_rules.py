@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects documents with too much of something.  How much is too much is set
-per language: a cutoff is certified if the labelled good documents show, by an exact
-binomial test, that it rejects at most MAX_FALSE_REJECTION of them.  Each rule tries
-its cutoffs from the mildest on and stops at the first that fails, which keeps the
-error of the whole sequence at that of one test; the rules and languages share the
-allowed error equally (Bonferroni).  Languages with too few labels to certify anything
-are tested together, as if they were one, and so are judged by common cutoffs.
+A rule rejects documents with too much of something.  How much is too much is set per
+language: a third of the labelled documents proposes a cutoff for each rule, and the rest
+certify them.  Rules are added one by one, those that lost the fewest good documents first,
+as long as an exact binomial test shows that all rules so far together reject at most
+MAX_FALSE_REJECTION of the good documents.  Stopping at the first failure keeps the error of
+the whole sequence at that of one test; the languages share the allowed error equally
+(Bonferroni).  Languages with too few labels to certify anything are tested together, as if
+they were one, and so are judged by common cutoffs.
 """
 
 from __future__ import annotations
@@ -125,39 +126,30 @@ def _at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k > n * p, 1.0).otherwise(F.aggregate(terms, start, add, lambda a: a["sum"]))
 
 
-def _own_languages(labelled: DataFrame, max_false_rejection: float, error: float) -> tuple[list[str | None], float]:
+def _own_languages(certifying: DataFrame, max_false_rejection: float, error: float) -> tuple[list[str | None], float]:
     """Languages with enough good documents to be tested alone, and the error allowed to each test.
 
     Only numbers of documents decide this, never what a rule would reject, so the tests stay valid.
     """
 
     def least(strata: int) -> float:
-        return math.log(error / (len(RULES) * strata)) / math.log1p(-max_false_rejection)
+        return math.log(error / strata) / math.log1p(-max_false_rejection)
 
     # Each row stands for hundreds of labelled documents.
-    sizes = labelled.filter("good").groupBy("lang").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least(2)).collect()
+    sizes = certifying.filter("good").groupBy("lang").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least(2)).collect()
     sizes.sort(key=lambda r: (-r["n"], r["lang"] is None, r["lang"] or ""))
     own = max((k for k, r in enumerate(sizes, 1) if r["n"] >= least(k + 1)), default=0)
-    return [r["lang"] for r in sizes[:own]], error / (len(RULES) * (own + 1))
+    return [r["lang"] for r in sizes[:own]], error / (own + 1)
 
 
-def certified_cutoffs(
-    measured: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR
-) -> DataFrame:
-    """The cutoffs of every rule, learned from labelled documents.
+def _proposed(labelled: DataFrame, max_false_rejection: float) -> DataFrame:
+    """For each stratum its ``rules``: the number of a rule and its cutoff, in the order in which they are tested.
 
-    ``measured`` has doc_id, ``lang`` and the measures, saved, as it is read more than once; ``labels`` has doc_id and
-    ``quality`` (1: good).  With probability 1 - ``error``, no cutoff rejects more than
-    ``max_false_rejection`` of a language's good documents, or of those of all languages with
-    few labels together.  Among certified cutoffs the one that best tells bad from good documents
-    is taken, the milder of equals.  Returns ``of_lang``, ``pooled`` and one column per rule, NULL
-    where no cutoff is certified or useful.  The row with ``pooled`` is for all languages without
-    a row of their own.  Documents labelled twice count once, as good if any label says so.
+    A rule's cutoff is the one that best tells bad from good documents, the milder of equals;
+    it must lose no more than the allowed share of good documents.
     """
-    labels = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-    labels = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    labelled = measured.filter(~F.col("base_failed")).join(labels, "doc_id")
-    counts = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
+    good, bad = F.count_if("good"), F.count_if(~F.col("good"))
+    counts = [good.alias("n_good"), bad.alias("n_bad")]
     for name, (part, whole, cutoffs) in RULES.items():
         value = F.try_divide(part, whole)
         tests = [
@@ -170,22 +162,66 @@ def certified_cutoffs(
             for i, cut in enumerate(cutoffs)
         ]
         counts.append(F.array(*tests).alias(name))
-    own, allowed = _own_languages(labelled, max_false_rejection, error)
-    pooled = ~reduce(or_, [F.col("lang").eqNullSafe(F.lit(x)) for x in own], F.lit(False))
-    strata = labelled.groupBy(F.when(~pooled, F.col("lang")).alias("of_lang"), pooled.alias("pooled")).agg(*counts)
 
-    def best(name: str) -> Column:
-        passes = F.transform(name, lambda t: _at_most(t["lost"], F.col("good"), max_false_rejection) <= allowed)
-        certified = F.filter(name, lambda t, i: F.forall(F.slice(passes, 1, i + 1), lambda p: p))
-        gain = F.transform(
-            certified,
+    def best(number: int, name: str) -> Column:
+        lost = lambda t: F.coalesce(F.try_divide(t["lost"], "n_good"), F.lit(0.0))
+        gains = F.transform(
+            F.filter(name, lambda t: lost(t) <= max_false_rejection),
             lambda t: F.struct(
-                (F.try_divide(t["caught"], F.col("bad")) - t["lost"] / F.col("good")).alias("gain"), t["mildness"], t["cutoff"]
+                (F.try_divide(t["caught"], F.col("n_bad")) - lost(t)).alias("gain"), t["mildness"], t["cutoff"], lost(t).alias("lost")
             ),
         )
-        return F.array_max(F.filter(gain, lambda t: t["gain"] > 0))["cutoff"].alias(name)
+        top = F.array_max(F.filter(gains, lambda t: t["gain"] > 0))
+        return F.when(
+            top.isNotNull(),
+            F.struct(top["lost"].alias("lost"), (-top["gain"]).alias("loss"), F.lit(number).alias("rule"), top["cutoff"].alias("cutoff")),
+        )
+
+    strata = labelled.groupBy("of_lang", "pooled").agg(*counts)
+    return strata.select(
+        "of_lang", "pooled", F.sort_array(F.array_compact(F.array(*[best(i, name) for i, name in enumerate(RULES)]))).alias("rules")
+    )
 
-    return strata.select("of_lang", "pooled", *[best(name) for name in RULES])
+
+def certified_cutoffs(
+    measured: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR
+) -> DataFrame:
+    """The cutoffs of every rule, learned from labelled documents.
+
+    ``measured`` has doc_id, ``lang`` and the measures, saved, as it is read more than once; ``labels`` has doc_id and
+    ``quality`` (1: good).  With probability 1 - ``error``, all rules together reject at most
+    ``max_false_rejection`` of each language's good documents that pass the base checks, or of
+    those of all languages with few labels together.  Returns ``of_lang``, ``pooled`` and one
+    column per rule, NULL where no cutoff is certified or useful.  The row with ``pooled`` is for
+    all languages without a row of their own.  Documents labelled twice count once, as good if any
+    label says so.
+    """
+    labels = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+    labels = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    labelled = measured.filter(~F.col("base_failed")).join(labels, "doc_id")
+    proposing = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    own, allowed = _own_languages(labelled.filter(~proposing), max_false_rejection, error)
+    pooled = ~reduce(or_, [F.col("lang").eqNullSafe(F.lit(x)) for x in own], F.lit(False))
+    labelled = labelled.withColumn("pooled", pooled).withColumn("of_lang", F.when(~pooled, F.col("lang")))
+
+    # One row for each of the few strata.
+    proposed = F.broadcast(_proposed(labelled.filter(proposing), max_false_rejection).alias("p"))
+    same = F.col("l.of_lang").eqNullSafe(F.col("p.of_lang")) & (F.col("l.pooled") == F.col("p.pooled"))
+    values = F.array(*[F.try_divide(part, whole) for part, whole, _ in RULES.values()])
+    rejects = F.transform("rules", lambda r: F.coalesce(F.get(values, r["rule"]) > r["cutoff"], F.lit(False)))
+    tested = labelled.filter(~proposing & F.col("good")).alias("l").join(proposed, same)
+    tested = tested.select("p.of_lang", "p.pooled", "rules", F.array_position(rejects, True).alias("rejected_by"))
+    # Good documents that the first rule, the first two and so on reject.
+    lost = [F.count_if(F.col("rejected_by").between(1, k)) for k in range(1, len(RULES) + 1)]
+    strata = tested.groupBy("of_lang", "pooled", "rules").agg(F.count(F.lit(1)).alias("good"), F.array(*lost).alias("lost"))
+    passes = F.transform("lost", lambda k: _at_most(k, F.col("good"), max_false_rejection) <= allowed)
+    certified = F.filter("rules", lambda r, i: F.forall(F.slice(passes, 1, i + 1), lambda p: p))
+    strata = strata.select("of_lang", "pooled", certified.alias("certified"))
+
+    def cutoff(number: int, name: str) -> Column:
+        return F.get(F.filter("certified", lambda r: r["rule"] == number), F.lit(0))["cutoff"].alias(name)
+
+    return strata.select("of_lang", "pooled", *[cutoff(i, name) for i, name in enumerate(RULES)])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
