@@ -11,10 +11,11 @@ from viewlens.operators import loads
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import customer_profile as build_profile
 from viewlens.operators.usage import daily_summary
-from viewlens.model import Period
+from viewlens.model import LOG_SCHEMA, Period
 from viewlens.plans import landing
 from viewlens.plans.common import log_table
 from viewlens.sources.landing import classify_lines, parse_good_lines
+from viewlens.sources.parts import current_parts
 
 CASES = {
     "landing_quarantine": (landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),
@@ -86,6 +87,37 @@ def test_stored_merge_applies_each_landed_line_once(spark, small, tmp_path):
     assert first == rows_of_spark(daily_summary(records(both)))
 
 
+def _files_by_day(path):
+    return {(p.parent.name, p.name): p.stat().st_mtime_ns for p in path.glob("rows/*/part=2*/*.parquet")}
+
+
+def test_merge_leaves_the_files_of_other_days(spark, small, tmp_path):
+    stored = tmp_path / "stored"
+    loads.store_summary(spark, daily_summary(records(log_table(spark, small))), str(stored))
+    before, old = _files_by_day(stored), current_parts(spark, str(stored))
+    landed = parse_good_lines(classify_lines(spark.read.parquet(os.path.join(small, "landing_lines.parquet"))))
+    loads.merge_landed_lines(spark, str(stored), landed)
+    new = current_parts(spark, str(stored))
+    touched = {"2026-06-29", "2026-06-30", "2026-07-01", "2026-07-02"}
+    assert {d for d in new if not d.startswith("lines-") and new[d] != old.get(d)} == touched
+    assert before.items() <= _files_by_day(stored).items()
+    assert {day for day, _ in _files_by_day(stored).keys() - before.keys()} == {f"part={d}" for d in touched}
+
+
+def test_second_run_of_the_file_load_has_nothing_left(spark, small, tmp_path):
+    paths = {"ledger_path": str(tmp_path / "ledger"), "output_path": str(tmp_path / "out")}
+    assert landing.resume_file_load(spark, small, **paths).count() > 0
+    assert landing.resume_file_load(spark, small, **paths).count() == 0
+
+
+def test_load_without_a_valid_record(spark, tmp_path):
+    # Made-up log whose only record has no contract.
+    log = spark.createDataFrame([("a", None, None, None, None, "20260101.json", dt.datetime(2026, 1, 2))], LOG_SCHEMA)
+    ledger, out = str(tmp_path / "ledger"), str(tmp_path / "out")
+    assert [r[0] for r in loads.resume_daily_load(spark, log, ledger, out).collect()] == ["20260101.json"]
+    assert loads.loaded_summaries(spark, ledger, out).count() == 0
+
+
 def test_resumed_load_processes_each_pending_file_once(spark, small, tmp_path):
     ledger, out = str(tmp_path / "ledger"), str(tmp_path / "out")
     pending = {r.file_name for r in landing.resume_file_load(spark, small).collect()}

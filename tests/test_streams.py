@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, rows_of_spark
 from viewlens.model import LANDING_SCHEMA, LOG_SCHEMA
-from viewlens.plans import streams
+from viewlens.plans import landing, streams
+from viewlens.sources.parts import read_parts, replace_parts, upsert
 from viewlens.streaming import jobs
 from viewlens.streaming.sinks import run_to_end
 
@@ -77,7 +78,7 @@ def test_repeated_ids_are_written_once_however_many_batches_bring_them(spark, tm
         rows = [(i, None, None, None, None, "20260101.json", dt.datetime(2026, 1, 2, hour)) for i in ("x", f"y{hour}")]
         spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
         run_to_end(jobs.dedup_stream(spark.readStream.schema(LOG_SCHEMA).parquet(feed), paths))
-    written = spark.read.parquet(paths.table("first_arrivals")).collect()
+    written = spark.read.parquet(paths.table("first_arrivals") + "/rows").collect()
     assert sorted((r["_id"], r["landed_at"].hour) for r in written) == [("x", 0), ("y0", 0), ("y1", 1), ("y2", 2)]
 
 
@@ -116,6 +117,50 @@ def test_restart_of_ingest_and_hourly_counts(spark, small, tmp_path, table, sche
     assert rows_of_spark(read(spark, paths)) == rows_of_spark(read(spark, whole))
 
 
+def test_shared_log_table_holds_each_good_line_once(spark, small, tmp_path):
+    staged = _staged_by(spark, small, "landing_lines", str(tmp_path / "staged"), "landed_at")
+    feed, log_path = tmp_path / "feed", str(tmp_path / "log")
+    feed.mkdir()
+    for p in staged:
+        os.rename(p, feed / os.path.basename(p))
+    # The log's older records are a part of their own.
+    old = spark.read.parquet(os.path.join(small, "watch_log.parquet"))
+    replace_parts(old, log_path, "history")
+    paths = jobs.StreamPaths(str(tmp_path / "job"))
+
+    def run():
+        stream = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(feed) + "/*")
+        run_to_end(jobs.ingest_landed_lines(stream, paths, log_path))
+
+    run()
+    # A stop before the last batch was committed: it runs again.
+    commits = sorted((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].rename(tmp_path / "lost-commit")
+    (commits[-1].parent / f".{commits[-1].name}.crc").rename(tmp_path / "lost-commit.crc")
+    run()
+    want = landing.landed_log_rows(spark, small).unionByName(old)
+    assert rows_of_spark(read_parts(spark, log_path, LOG_SCHEMA)) == rows_of_spark(want.select(*LOG_SCHEMA.names))
+
+
+def test_current_table_has_one_row_a_key_however_many_batches(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for k in range(4):
+        upsert(spark.range(k, 20 * (k + 1), 3).select("id", F.lit(k).alias("n")), path, ["id"], 4)
+    newest = {i: k for k in range(4) for i in range(k, 20 * (k + 1), 3)}
+    schema = spark.range(0).select("id", F.lit(0).alias("n")).schema
+    assert {tuple(r) for r in read_parts(spark, path, schema).collect()} == set(newest.items())
+    assert read_parts(spark, path, schema).count() == len(newest)
+
+
+def test_landing_hours_are_whole_in_any_time_zone(spark, small):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(streams.stream_landing_hourly(spark, small), small, streams.STREAM_LANDING_HOURLY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_streams_over_empty_tables_give_empty_results(spark, tmp_path):
     folder = tmp_path / "empty"
     spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.parquet(str(folder / "watch_log.parquet"))

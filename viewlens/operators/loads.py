@@ -6,9 +6,9 @@ its output for a file under its own run folder; readers keep, per file, only
 the output of a run the ledger marks ``done``, so the partial output of a
 stopped run is never read and nothing has to be deleted.
 
-A stored daily summary is a series of versions; merging newly landed lines
-writes a new version together with the ids of the lines it applied, so a
-rerun over the same lines adds nothing.
+A stored daily summary is kept by day; merging newly landed lines replaces the
+days they touch and records the lines with them, so a rerun over the same lines
+adds nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import datetime as dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ from viewlens.model import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_SCHEMA
 from viewlens.operators.landing import merge_daily_summaries, pending_files
 from viewlens.operators.prepare import records, valid_records
 from viewlens.operators.usage import category_sums, daily_summary
+from viewlens.sources.parts import Part, publish, read_parts, read_staged, stage
+from viewlens.sources.tables import read_if_written
+
+# Files that a day of the stored summary is written to.
+FILES_PER_DAY = 8
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -47,7 +52,7 @@ def _append_ledger(spark: SparkSession, ledger_path: str, rows: list[tuple]) ->
 
 def current_ledger(spark: SparkSession, ledger_path: str, base: DataFrame | None = None) -> DataFrame:
     """The ledger as one row per run and file: its latest entry (a finish supersedes a start)."""
-    written = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    written = read_if_written(spark, ledger_path, LEDGER_SCHEMA)
     rows = written if base is None else base.select(*LEDGER_SCHEMA.names).unionByName(written)
     rank = F.row_number().over(
         Window.partitionBy("run_id", "file_name").orderBy(F.col("finished_at").desc_nulls_last())
@@ -67,7 +72,6 @@ def resume_daily_load(
     Files already done are neither read nor written.  Returns the pending
     files that were loaded.
     """
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
     ledger = current_ledger(spark, ledger_path, base_ledger)
     todo = [r.file_name for r in pending_files(log.select("file_name"), ledger).select("file_name").collect()]
     if not todo:
@@ -100,73 +104,51 @@ def loaded_summaries(spark: SparkSession, ledger_path: str, output_path: str) ->
     first = done.groupBy("file_name").agg(F.min("run_id").alias("run"))
     if first.isEmpty():
         return spark.createDataFrame([], DAILY_SUMMARY_SCHEMA).select(*DAILY_SUMMARY_COLUMNS)
-    rows = spark.read.parquet(output_path)
+    schema = T.StructType([*DAILY_SUMMARY_SCHEMA, T.StructField("run", T.LongType()), T.StructField("file_name", T.StringType())])
+    rows = spark.read.schema(schema).parquet(output_path)
     return rows.join(first, ["run", "file_name"], "left_semi").select(*DAILY_SUMMARY_COLUMNS)
 
 
-def _committed(spark: SparkSession, stored_path: str) -> DataFrame:
-    """(version, attempt) of every committed summary of a stored table."""
-    try:
-        return spark.read.parquet(posixpath.join(stored_path, "summary")).select("version", "attempt").distinct()
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], "version long, attempt string")
-        raise
-
-
-def _current(spark: SparkSession, stored_path: str):
-    rows = _committed(spark, stored_path).orderBy(F.col("version").desc(), "attempt").limit(1).collect()
-    return (rows[0]["version"], rows[0]["attempt"]) if rows else None
+def _day() -> Column:
+    """The part of the stored summary that a row belongs to."""
+    return F.date_format("Date", "yyyy-MM-dd")
 
 
-def _read_version(spark: SparkSession, stored_path: str, version: int, attempt: str) -> DataFrame:
-    return spark.read.parquet(_summary_path(stored_path, version, attempt)).select(*DAILY_SUMMARY_COLUMNS)
+def _stage_days(summary: DataFrame, stored_path: str) -> list[Part]:
+    """Writes the days of a summary, each in a few files."""
+    file = F.pmod(F.xxhash64("Contract"), F.lit(FILES_PER_DAY))
+    return stage(summary.select(*DAILY_SUMMARY_COLUMNS).repartition("Date", file), stored_path, _day())
 
 
-def read_stored_summary(spark: SparkSession, stored_path: str) -> DataFrame:
-    """The rows of the newest committed version of a stored daily summary."""
-    version, attempt = _current(spark, stored_path)
-    return _read_version(spark, stored_path, version, attempt)
+def _is_lines(part: str) -> bool:
+    return part.startswith("lines-")
 
 
-def _summary_path(stored_path: str, version: int, attempt: str) -> str:
-    return posixpath.join(stored_path, "summary", f"version={version}", f"attempt={attempt}")
+def read_stored_summary(spark: SparkSession, stored_path: str, days: set[str] | None = None) -> DataFrame:
+    """The rows of a stored daily summary, or of some of its days (``yyyy-MM-dd``); each day is read once."""
+    wanted = days.__contains__ if days is not None else lambda part: not _is_lines(part)
+    return read_parts(spark, stored_path, DAILY_SUMMARY_SCHEMA, wanted).select(*DAILY_SUMMARY_COLUMNS)
 
 
 def store_summary(spark: SparkSession, summary: DataFrame, stored_path: str) -> None:
-    """Writes a daily summary as the first version of a stored table."""
-    summary.select(*DAILY_SUMMARY_COLUMNS).write.parquet(_summary_path(stored_path, 0, uuid.uuid4().hex))
+    """Stores a daily summary by day; days that are stored already are replaced."""
+    publish(spark, stored_path, _stage_days(summary, stored_path))
 
 
 def merge_landed_lines(spark: SparkSession, stored_path: str, landed: DataFrame) -> DataFrame:
-    """Adds the daily summaries of landed lines not applied yet to the stored table, as a new version.
-
-    ``landed`` has the landed records in the log layout plus ``line_id``.  Each
-    attempt first writes the records it applies (the lines not applied by a
-    committed version), then its summary rows, both under its own attempt id;
-    only attempts whose summary was committed count.  A run stopped part way
-    leaves nothing a reader uses, a rerun over the same lines applies none of
-    them twice, and only contract-days the new lines touch change.  Returns
-    the new version's rows.
+    """Adds the daily summaries of landed lines not applied yet to the stored table.
+
+    ``landed`` has the landed records in the log layout plus ``line_id``.  The records to
+    apply are written first, beside the table, and then the days they touch; both become
+    part of the table together.  So a run stopped part way leaves nothing a reader uses, a
+    rerun over the same lines applies none of them twice, and the files of all other days
+    stay as they are.  Returns the table's rows.
     """
-    committed = _committed(spark, stored_path).collect()
-    if not committed:
-        raise ValueError(f"no stored daily summary under {stored_path}")
-    current = max((r["version"], r["attempt"]) for r in committed)
-    current = min((r["version"], r["attempt"]) for r in committed if r["version"] == current[0])
-    applied_path = posixpath.join(stored_path, "applied")
-    done = spark.createDataFrame([tuple(r) for r in committed], "version long, attempt string")
-    try:
-        applied = spark.read.parquet(applied_path).join(done, ["version", "attempt"], "left_semi").select("line_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        applied = spark.createDataFrame([], "line_id long")
-    version, attempt = current[0] + 1, uuid.uuid4().hex
-    mine_path = posixpath.join(applied_path, f"version={version}", f"attempt={attempt}")
-    landed.join(applied, "line_id", "left_anti").write.parquet(mine_path)
+    applied = read_parts(spark, stored_path, landed.schema, _is_lines).select("line_id")
+    lines = stage(landed.join(applied, "line_id", "left_anti"), stored_path, f"lines-{uuid.uuid4().hex}")
     # Exactly the records written above, whatever lands meanwhile.
-    delta = daily_summary(records(spark.read.parquet(mine_path)))
-    merged = merge_daily_summaries(_read_version(spark, stored_path, *current), delta)
-    merged.write.parquet(_summary_path(stored_path, version, attempt))
-    return _read_version(spark, stored_path, version, attempt)
+    delta = daily_summary(records(read_staged(spark, stored_path, lines, landed.schema)))
+    days = {r[0] for r in delta.select(_day()).distinct().collect()}
+    merged = merge_daily_summaries(read_stored_summary(spark, stored_path, days), delta)
+    publish(spark, stored_path, [*lines, *_stage_days(merged, stored_path)])
+    return read_stored_summary(spark, stored_path)

@@ -107,7 +107,10 @@ def resume_file_load(
     files = log_table(spark, tables_dir).select("file_name").unionByName(
         read_table(spark, tables_dir, "landing_lines").select("file_name")
     )
-    pending = materialize(spark, ops.pending_files(files, read_table(spark, tables_dir, "load_ledger")), "pending-files")
+    ledger = read_table(spark, tables_dir, "load_ledger")
+    if ledger_path is not None:
+        ledger = loads.current_ledger(spark, ledger_path, base=ledger)
+    pending = materialize(spark, ops.pending_files(files, ledger), "pending-files")
     resume_daily_load(spark, tables_dir, ledger_path, output_path)
     return pending
 

@@ -19,20 +19,23 @@ from viewlens.plans.landing import LANDING_JSON_LOAD_SQL
 from viewlens.plans.profiles import CUSTOMER_PROFILE_SQL
 from viewlens.session import work_dir
 from viewlens.sources.log import table_path
+from viewlens.sources.parts import read_parts
 from viewlens.streaming import jobs
-from viewlens.streaming.sinks import read_epochs, read_stream, run_to_end
+from viewlens.streaming.sinks import read_stream, run_to_end
 
 
 def _paths(spark: SparkSession, work: str | None, job: str) -> jobs.StreamPaths:
     return jobs.StreamPaths(work or work_dir(spark, job))
 
 
-def stream_log_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Ingests landed JSON lines as a stream: parsed records out, bad lines quarantined."""
+def stream_log_ingest(
+    spark: SparkSession, tables_dir: str, work: str | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Ingests landed JSON lines as a stream: records are appended to the log table, bad lines quarantined."""
     paths = _paths(spark, work, "stream-ingest")
     lines = read_stream(spark, table_path(tables_dir, "landing_lines"), LANDING_SCHEMA)
-    run_to_end(jobs.ingest_landed_lines(lines, paths))
-    return jobs.ingested_records(spark, paths)
+    run_to_end(jobs.ingest_landed_lines(lines, paths, log_path))
+    return jobs.ingested_records(spark, paths, log_path)
 
 
 def stream_daily_summary(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -52,7 +55,7 @@ def stream_profile(
     paths = _paths(spark, work, "stream-profile")
     run_to_end(jobs.profile_stream(jobs.read_log_stream(spark, table_path(tables_dir, "watch_log")), paths))
     if report_date is None:
-        last = read_epochs(spark, paths.table("totals"), jobs.TOTALS_SCHEMA).select(F.max(F.array_max("days"))).first()[0]
+        last = read_parts(spark, paths.table("totals"), jobs.TOTALS_SCHEMA).select(F.max(F.array_max("days"))).first()[0]
         report_date = (last or dt.date.today()) + dt.timedelta(days=1)
     return jobs.streamed_profile(spark, paths, report_date)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from viewlens.session import work_dir
 
@@ -24,3 +26,13 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, path: str | None =
     target = path or work_dir(spark, job)
     write_parquet(df, target, mode=mode)
     return spark.read.parquet(target)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Reads a Parquet table with a declared schema; one that nothing was written to yet is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

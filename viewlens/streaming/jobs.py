@@ -11,10 +11,11 @@ can no longer change.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +26,8 @@ from viewlens.operators.profile import label_profile
 from viewlens.operators.quality import as_log_rows, best_row
 from viewlens.operators.usage import category_sums
 from viewlens.sources.landing import PARSED_SCHEMA, bad_lines, classify_lines, parse_good_lines
-from viewlens.streaming.sinks import epoch_writer, latest_per_key, read_epochs, read_stream
-
+from viewlens.sources.parts import read_parts
+from viewlens.streaming.sinks import batch_writer, key_writer, read_stream
 
 
 # Row layouts of the stream outputs.
@@ -60,8 +61,16 @@ class StreamPaths:
 
 
 def _event_time(df: DataFrame) -> DataFrame:
-    """Adds ``_et``, the landing time as an event-time timestamp."""
-    return df.withColumn("_et", F.col("landed_at").cast("timestamp"))
+    """Adds ``_et``, the landing time read as UTC whatever the session's time zone, to the second."""
+    at = F.col("landed_at")
+    seconds = F.unix_date(F.to_date(at)) * F.lit(86400).cast("bigint") + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    return df.withColumn("_et", F.timestamp_seconds(seconds))
+
+
+def _utc_clock(instant: Column) -> Column:
+    """The date and time of an instant in UTC, without a zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18, 6)"))
 
 
 def _after_watermark(timed: DataFrame, condition) -> DataFrame:
@@ -84,22 +93,33 @@ def _start(df: DataFrame, paths: StreamPaths, writer, mode: str = "append", name
 # Landed-line ingest -------------------------------------------------------------------------
 
 
-def ingest_landed_lines(lines: DataFrame, paths: StreamPaths):
-    """Streams landed lines into parsed records and a quarantine of bad lines. Returns the query."""
-    records_path, quarantine_path = paths.table("records"), paths.table("quarantine")
+def _stream_name(paths: StreamPaths) -> str:
+    """Tells the batches of a job's folder from those that other streams add to a shared table."""
+    return "stream-" + hashlib.md5(paths.root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def ingest_landed_lines(lines: DataFrame, paths: StreamPaths, log_path: str | None = None):
+    """Appends the records of landed lines to a log table, and bad lines to a quarantine. Returns the query.
+
+    ``log_path`` is a table of parts that other jobs may add to as well, by default one of the
+    stream's own; ``sources.parts.read_parts`` reads it.  Each batch is one part of it.
+    """
+    write_log = batch_writer(log_path or paths.table("log"), _stream_name(paths))
+    write_bad = batch_writer(paths.table("quarantine"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         classified = classify_lines(batch).persist()
-        epoch_writer(records_path)(parse_good_lines(classified), epoch_id)
-        epoch_writer(quarantine_path)(bad_lines(classified), epoch_id)
+        write_bad(bad_lines(classified), epoch_id)
+        write_log(parse_good_lines(classified), epoch_id)
         classified.unpersist()
 
     return _start(lines, paths, write)
 
 
-def ingested_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Records parsed from the landed lines so far, with their ``line_id``."""
-    return read_epochs(spark, paths.table("records"), PARSED_SCHEMA).drop("epoch")
+def ingested_records(spark: SparkSession, paths: StreamPaths, log_path: str | None = None) -> DataFrame:
+    """Records that the stream has appended to the log table so far, with their ``line_id``."""
+    own = _stream_name(paths) + "-"
+    return read_parts(spark, log_path or paths.table("log"), PARSED_SCHEMA, lambda part: part.startswith(own))
 
 
 # Daily summary with a lateness limit ----------------------------------------------------------
@@ -139,12 +159,12 @@ def daily_summary_stream(log: DataFrame, paths: StreamPaths, allowed_days: int =
         F.when(F.col("_close").isNotNull(), F.col("Contract").isNotNull()).otherwise(F.lit(False))
     )
     sums = rows.groupBy("Contract", "Date", "_close").agg(*category_sums())
-    return _start(sums.select(*DAILY_SUMMARY_COLUMNS), paths, epoch_writer(paths.table("summary")))
+    return _start(sums.select(*DAILY_SUMMARY_COLUMNS), paths, batch_writer(paths.table("summary")))
 
 
 def streamed_daily_summary(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The emitted contract-days."""
-    return read_epochs(spark, paths.table("summary"), DAILY_SUMMARY_SCHEMA).select(*DAILY_SUMMARY_COLUMNS)
+    return read_parts(spark, paths.table("summary"), DAILY_SUMMARY_SCHEMA).select(*DAILY_SUMMARY_COLUMNS)
 
 
 # Profile with no lateness limit ---------------------------------------------------------------
@@ -155,7 +175,7 @@ def profile_stream(log: DataFrame, paths: StreamPaths):
 
     A streaming aggregation in update mode: Spark aggregates each batch
     partially before merging into the state, so a hot contract costs one row
-    per task; each batch's updated contracts are written once.
+    per task.  The new totals take the place of the old ones in a table by contract.
     """
     recs = records(log).filter(is_usable_contract("Contract"))
     totals = recs.groupBy("Contract").agg(
@@ -163,12 +183,12 @@ def profile_stream(log: DataFrame, paths: StreamPaths):
         F.max(F.when(F.col("Category").isNotNull(), F.col("Date"))).alias("latest_date"),
         F.collect_set("Date").alias("days"),
     )
-    return _start(totals, paths, epoch_writer(paths.table("totals")), mode="update")
+    return _start(totals, paths, key_writer(paths.table("totals"), ["Contract"]), mode="update")
 
 
 def streamed_profile(spark: SparkSession, paths: StreamPaths, report_date: dt.date) -> DataFrame:
     """The stored profile: each contract's latest totals, labelled for the report day."""
-    totals = latest_per_key(read_epochs(spark, paths.table("totals"), TOTALS_SCHEMA), ["Contract"])
+    totals = read_parts(spark, paths.table("totals"), TOTALS_SCHEMA)
     current = totals.filter(F.col("latest_date").isNotNull()).withColumn("frequency", F.size("days").cast("bigint"))
     return label_profile(current, report_date).select(*PROFILE_COLUMNS)
 
@@ -184,14 +204,14 @@ def landing_hourly_stream(log: DataFrame, paths: StreamPaths, delay: str = "1 ho
         F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("TotalDuration"), F.lit(0)).cast("bigint").alias("seconds")
     )
     out = counts.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"), "Category", "records", "seconds"
+        _utc_clock(F.col("w.start")).alias("window_start"), "Category", "records", "seconds"
     )
-    return _start(out, paths, epoch_writer(paths.table("hourly")), mode="update")
+    return _start(out, paths, key_writer(paths.table("hourly"), ["window_start", "Category"]), mode="update")
 
 
 def streamed_landing_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Each landing hour and category's latest counts."""
-    return latest_per_key(read_epochs(spark, paths.table("hourly"), HOURLY_SCHEMA), ["window_start", "Category"])
+    return read_parts(spark, paths.table("hourly"), HOURLY_SCHEMA)
 
 
 # First arrival of each record id ---------------------------------------------------------------
@@ -209,12 +229,12 @@ def dedup_stream(log: DataFrame, paths: StreamPaths):
     timed = log.withColumn("batch_time", F.current_timestamp())
     kept = timed.groupBy("_id").agg(F.min("batch_time").alias("first_batch"), best_row(landed).alias("best"))
     new = kept.filter(F.col("first_batch") == F.current_timestamp())
-    return _start(as_log_rows(new), paths, epoch_writer(paths.table("first_arrivals")), mode="update")
+    return _start(as_log_rows(new), paths, batch_writer(paths.table("first_arrivals")), mode="update")
 
 
 def streamed_first_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The kept first arrival of every id, in the log's layout."""
-    return read_epochs(spark, paths.table("first_arrivals"), LOG_SCHEMA).select(*LOG_SCHEMA.names)
+    return read_parts(spark, paths.table("first_arrivals"), LOG_SCHEMA).select(*LOG_SCHEMA.names)
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

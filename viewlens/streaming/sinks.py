@@ -1,22 +1,21 @@
 """Sources and exactly-once sinks for the streaming jobs.
 
-Every micro-batch writes its output to a new folder ``epoch=<batch id>/run=<id>``.
-A batch replayed after a restart writes another run of the same epoch with
-the same rows, and readers keep one run per epoch, so each output counts
-exactly once and nothing is ever deleted; the checkpoint records which
-batches are done.  Readers take the union of the epochs, or for an upserted
-table the latest row of each key.
+Every micro-batch writes a part of its own to a table (see ``sources.parts``), or replaces
+the rows of its keys.  A batch replayed after a restart writes the same again in place of
+what it wrote before, so each output counts exactly once and nothing is ever deleted; the
+checkpoint records which batches are done.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from viewlens.sources.parts import replace_parts, upsert
+
+# Parts of a table that is kept current by key.
+KEY_PARTS = 16
+
 
 def stream_path(path: str) -> str:
     """A streamable path for a folder or a single file: a glob that matches exactly that path.
@@ -36,39 +35,27 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(stream_path(path))
 
 
-def epoch_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to a new ``path/epoch=<id>/run=<id>`` folder."""
+def batch_writer(path: str, stream: str = "batch"):
+    """A ``foreachBatch`` function that adds each micro-batch to a table as the part ``stream`` and batch number."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        run = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(posixpath.join(path, f"epoch={epoch_id}", f"run={run}"))
+        replace_parts(batch, path, f"{stream}-{epoch_id}")
 
     return write
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows the epochs of a sink wrote, one run per epoch, with the ``epoch`` column.
+def key_writer(path: str, keys: list[str], parts: int = KEY_PARTS):
+    """A ``foreachBatch`` function that puts the newest row of each key into a table.
 
-    ``schema`` is the sink's row layout, so a stream that has committed no rows
-    (an empty input) reads as an empty table rather than failing.
+    The table always has one row a key, so reading it takes no ranking of past updates.
     """
-    empty = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except Exception as err:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(err):
-            return empty
-        raise
-    if "epoch" not in rows.columns:
-        return empty
-    first_run = rows.groupBy("epoch").agg(F.min("run").alias("run"))
-    return rows.join(first_run, ["epoch", "run"], "left_semi").drop("run")
-
-
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest epoch."""
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "epoch")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        upsert(batch, path, keys, parts)
+        batch.unpersist()
+
+    return write
 
 
 def run_to_end(query) -> None:
