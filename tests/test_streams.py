@@ -10,7 +10,7 @@ from tests.oracle import assert_same_rows, rows_of_spark
 from viewlens.model import LANDING_SCHEMA, LOG_SCHEMA
 from viewlens.plans import landing, streams
 from viewlens.sources.parts import read_parts, replace_parts, upsert
-from viewlens.streaming import jobs
+from viewlens.streaming import jobs, silences
 from viewlens.streaming.sinks import run_to_end
 
 CASES = {
@@ -18,6 +18,7 @@ CASES = {
     "stream_daily_summary": (streams.stream_daily_summary, streams.STREAM_DAILY_SUMMARY_SQL),
     "stream_profile": (streams.stream_profile, streams.STREAM_PROFILE_SQL),
     "stream_landing_hourly": (streams.stream_landing_hourly, streams.STREAM_LANDING_HOURLY_SQL),
+    "stream_silence_alerts": (streams.stream_silence_alerts, streams.STREAM_SILENCE_ALERTS_SQL),
     "stream_dedup_ids": (streams.stream_dedup_ids, streams.STREAM_DEDUP_IDS_SQL),
 }
 
@@ -164,7 +165,49 @@ def test_landing_hours_are_whole_in_any_time_zone(spark, small):
 def test_streams_over_empty_tables_give_empty_results(spark, tmp_path):
     folder = tmp_path / "empty"
     spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.parquet(str(folder / "watch_log.parquet"))
+    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.parquet(str(folder / "archive_log.parquet"))
     spark.createDataFrame([], LANDING_SCHEMA).coalesce(1).write.parquet(str(folder / "landing_lines.parquet"))
     for name in sorted(CASES):
         df = CASES[name][0](spark, str(folder))
         assert df.count() == 0, name
+
+
+def _views(spark, folder, batch, views):
+    """Adds a file with made-up views of contracts on days of January and February 2026."""
+    rows = [
+        (f"{batch}-{i}", None, None, ("VOD", contract, None, 5), None, f"{dt.date(2026, 1, 1) + dt.timedelta(day - 1):%Y%m%d}.json", dt.datetime(2026, 3, 1))
+        for i, (contract, day) in enumerate(views)
+    ]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_silences_are_reported_while_open_and_corrected(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), jobs.StreamPaths(str(tmp_path / "job"))
+    told = []
+    for batch, views in enumerate([
+        [("A", 1), ("B", 1), ("B", 10)],
+        [("B", 15)],  # the log reaches day 15: A has been silent for 14 days
+        [("B", 20), ("A", 9)],  # a late record withdraws A's silence
+        [("B", 23), ("B", 21)],  # day 23: silent again since day 10
+        [("A", 30), ("B", 30)],  # A is back
+    ]):
+        _views(spark, feed, batch, views)
+        run_to_end(silences.silence_stream(spark.readStream.schema(LOG_SCHEMA).parquet(feed), paths))
+        found = silences.silence_reports(spark, paths).filter(F.col("batch") == batch).collect()
+        told.append(sorted((r.Contract, r.silent_from.day, r.silent_to and r.silent_to.day, r.days, r.change) for r in found))
+    assert told == [
+        [], [("A", 2, None, 14, "opened")], [("A", 2, None, 14, "withdrawn")], [("A", 10, None, 14, "opened")],
+        [("A", 10, 29, 20, "changed")],
+    ]
+    assert [(r.Contract, r.silent_from.day, r.silent_to.day, r.days) for r in silences.current_silences(spark, paths).collect()] == [
+        ("A", 10, 29, 20)
+    ]
+
+
+def test_silences_do_not_depend_on_order_or_batches(spark, small, tmp_path):
+    log = spark.read.parquet(os.path.join(small, "archive_log.parquet"))
+    feed, paths = str(tmp_path / "feed"), jobs.StreamPaths(str(tmp_path / "job"))
+    for part in (2, 0, 1):
+        log.filter(F.pmod(F.xxhash64("_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(feed)
+        run_to_end(silences.silence_stream(spark.readStream.schema(LOG_SCHEMA).parquet(feed), paths))
+    assert_same_rows(silences.current_silences(spark, paths), small, streams.STREAM_SILENCE_ALERTS_SQL)

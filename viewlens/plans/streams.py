@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.model import LANDING_SCHEMA
-from viewlens.plans.common import DAILY_SUMMARY_SQL, VALID_SQL
+from viewlens.plans.common import DAILY_SUMMARY_SQL, RECORDS_SQL, VALID_SQL
 from viewlens.plans.landing import LANDING_JSON_LOAD_SQL
 from viewlens.plans.profiles import CUSTOMER_PROFILE_SQL
 from viewlens.session import work_dir
 from viewlens.sources.log import table_path
 from viewlens.sources.parts import read_parts
-from viewlens.streaming import jobs
+from viewlens.streaming import jobs, silences
 from viewlens.streaming.sinks import read_stream, run_to_end
 
 
@@ -74,6 +74,13 @@ def stream_dedup_ids(spark: SparkSession, tables_dir: str, work: str | None = No
     return jobs.streamed_first_arrivals(spark, paths)
 
 
+def stream_silence_alerts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Subscribers who have gone two weeks without viewing, from the older log read as a stream."""
+    paths = _paths(spark, work, "stream-silences")
+    run_to_end(silences.silence_stream(jobs.read_log_stream(spark, table_path(tables_dir, "archive_log")), paths))
+    return silences.current_silences(spark, paths)
+
+
 # Reference SQL (DuckDB) of each stream's final result over the whole input.
 
 STREAM_DAILY_SUMMARY_SQL = DAILY_SUMMARY_SQL.replace(
@@ -91,3 +98,9 @@ STREAM_DEDUP_IDS_SQL = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVE
     _source.TotalDuration DESC NULLS LAST, _source.AppName DESC NULLS LAST, _source.Contract DESC NULLS LAST,
     _source.Mac DESC NULLS LAST, _index DESC NULLS LAST, _score DESC NULLS LAST, _type DESC NULLS LAST,
     file_name DESC NULLS LAST) AS rn FROM watch_log) WHERE rn = 1"""
+
+STREAM_SILENCE_ALERTS_SQL = f"""WITH seen AS (SELECT DISTINCT Contract, Date FROM ({VALID_SQL})),
+  steps AS (SELECT Contract, Date, lead(Date) OVER (PARTITION BY Contract ORDER BY Date) AS next FROM seen)
+SELECT Contract, CAST(Date + 1 AS DATE) AS silent_from, CAST(next - 1 AS DATE) AS silent_to,
+  CAST(coalesce(next, (SELECT max(Date) + 1 FROM ({RECORDS_SQL}))) - Date - 1 AS INTEGER) AS days
+FROM steps WHERE coalesce(next, (SELECT max(Date) + 1 FROM ({RECORDS_SQL}))) - Date > 14""".replace("watch_log", "archive_log")

@@ -83,7 +83,7 @@ def _after_watermark(timed: DataFrame, condition) -> DataFrame:
     return timed.filter(F.when(F.col("_et").isNotNull(), condition).otherwise(F.lit(False)))
 
 
-def _start(df: DataFrame, paths: StreamPaths, writer, mode: str = "append", name: str | None = None):
+def start_stream(df: DataFrame, paths: StreamPaths, writer, mode: str = "append", name: str | None = None):
     query = df.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint).foreachBatch(writer)
     if name:
         query = query.queryName(name)
@@ -113,7 +113,7 @@ def ingest_landed_lines(lines: DataFrame, paths: StreamPaths, log_path: str | No
         write_log(parse_good_lines(classified), epoch_id)
         classified.unpersist()
 
-    return _start(lines, paths, write)
+    return start_stream(lines, paths, write)
 
 
 def ingested_records(spark: SparkSession, paths: StreamPaths, log_path: str | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ def daily_summary_stream(log: DataFrame, paths: StreamPaths, allowed_days: int =
         F.when(F.col("_close").isNotNull(), F.col("Contract").isNotNull()).otherwise(F.lit(False))
     )
     sums = rows.groupBy("Contract", "Date", "_close").agg(*category_sums())
-    return _start(sums.select(*DAILY_SUMMARY_COLUMNS), paths, batch_writer(paths.table("summary")))
+    return start_stream(sums.select(*DAILY_SUMMARY_COLUMNS), paths, batch_writer(paths.table("summary")))
 
 
 def streamed_daily_summary(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -183,7 +183,7 @@ def profile_stream(log: DataFrame, paths: StreamPaths):
         F.max(F.when(F.col("Category").isNotNull(), F.col("Date"))).alias("latest_date"),
         F.collect_set("Date").alias("days"),
     )
-    return _start(totals, paths, key_writer(paths.table("totals"), ["Contract"]), mode="update")
+    return start_stream(totals, paths, key_writer(paths.table("totals"), ["Contract"]), mode="update")
 
 
 def streamed_profile(spark: SparkSession, paths: StreamPaths, report_date: dt.date) -> DataFrame:
@@ -206,7 +206,7 @@ def landing_hourly_stream(log: DataFrame, paths: StreamPaths, delay: str = "1 ho
     out = counts.select(
         _utc_clock(F.col("w.start")).alias("window_start"), "Category", "records", "seconds"
     )
-    return _start(out, paths, key_writer(paths.table("hourly"), ["window_start", "Category"]), mode="update")
+    return start_stream(out, paths, key_writer(paths.table("hourly"), ["window_start", "Category"]), mode="update")
 
 
 def streamed_landing_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -229,7 +229,7 @@ def dedup_stream(log: DataFrame, paths: StreamPaths):
     timed = log.withColumn("batch_time", F.current_timestamp())
     kept = timed.groupBy("_id").agg(F.min("batch_time").alias("first_batch"), best_row(landed).alias("best"))
     new = kept.filter(F.col("first_batch") == F.current_timestamp())
-    return _start(as_log_rows(new), paths, batch_writer(paths.table("first_arrivals")), mode="update")
+    return start_stream(as_log_rows(new), paths, batch_writer(paths.table("first_arrivals")), mode="update")
 
 
 def streamed_first_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
