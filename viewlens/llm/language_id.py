@@ -22,6 +22,8 @@ from viewlens.sources.log import table_path
 UNKNOWN = "und"
 DIMENSIONS = 4096
 CLUSTERS = 3
+# Equal texts lie equally near to several centroids and might change between them for ever.
+ROUNDS = 100
 # Documents per language that the centroids are fitted on.
 SAMPLE = 200
 # Share of a language's sampled documents that may lie beyond its rejection distance.
@@ -72,17 +74,18 @@ class LanguageModel:
 
 
 def _cluster(vectors: np.ndarray, clusters: int) -> np.ndarray:
-    """Spherical k-means from far-apart starting points, until no vector changes its cluster."""
+    """Spherical k-means from far-apart starting points, until no vector changes its cluster or ROUNDS are over."""
     chosen = [0]
     while len(chosen) < min(clusters, len(vectors)):
         chosen.append(int(np.argmin((vectors @ vectors[chosen].T).max(axis=1))))
     centroids, before = vectors[chosen], None
-    while True:
+    for _ in range(ROUNDS):
         nearest = np.argmax(vectors @ centroids.T, axis=1)
         if before is not None and (nearest == before).all():
-            return centroids
+            break
         before = nearest
         centroids = _unit(np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else c for k, c in enumerate(centroids)]))
+    return centroids
 
 
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
@@ -115,7 +118,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "rejected"])
 
     kept = documents.drop("lang_pred", "score", "rejected")
-    return kept.withColumn("_found", predict("text")).select(*kept.columns, "_found.*")
+    found = kept.select(F.struct("*").alias("document"), predict("text").alias("found"))
+    return found.select("document.*", "found.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

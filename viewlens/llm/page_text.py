@@ -1,8 +1,9 @@
 """Main text of web pages, by boosted trees over the elements of a page.
 
 Every element is described by its text, links, markup density, attributes, depth and
-siblings.  Gradient-boosted trees estimate whether it belongs to the article; they
-learn from pages that mark theirs with ``<article>`` or ``<main>``.  The choice for the
+siblings.  Gradient-boosted trees estimate whether it belongs to the article.  They learn from
+pages that mark theirs with ``<article>`` or ``<main>``, tags that they do not see themselves, or
+where no page does, from the element that holds nearly all running text.  The choice for the
 whole page is then made at once: of all choices in which nothing inside discarded
 elements is kept, the likeliest wins.
 """
@@ -36,6 +37,9 @@ INLINE = {
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
     "tt", "u", "var", "wbr", "br",
 }
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li"}
+# Share of the paragraphs' text that an article holds where no tag marks it.
+NEARLY_ALL = 0.9
 # Elements that end an open one of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "select"}
@@ -123,7 +127,7 @@ def describe(page: Page) -> np.ndarray:
         in_link[i] = in_link[parent] or tag == "a"
         unseen[i] = unseen[parent] or tag in UNSEEN
         around[i] = around[parent] + (tag in AROUND) + bool(words & AROUND_WORDS)
-        article[i] = article[parent] + (tag in ARTICLE) + bool(words & ARTICLE_WORDS)
+        article[i] = article[parent] + bool(words & ARTICLE_WORDS)
         kind[i] = 1 + (tag in INLINE) if tag not in ("p", "h1", "h2", "h3") else 0
         place[i] = children[parent]
         children[parent] += 1
@@ -148,14 +152,40 @@ def describe(page: Page) -> np.ndarray:
     ])
 
 
-def marked_article(page: Page) -> np.ndarray | None:
-    """Whether each element holds, or is part of, what the page marks as its article; None if it marks none."""
+def _surroundings(page: Page) -> np.ndarray:
+    """Whether each element is, or lies in, something around the article, told by its tag or attributes."""
+    around = np.zeros(len(page.tags), bool)
+    for i in range(1, len(around)):
+        around[i] = around[page.parents[i]] or page.tags[i] in AROUND | UNSEEN or bool(page.words[i] & AROUND_WORDS)
+    return around
+
+
+def _running_text(page: Page, around: np.ndarray) -> int:
+    """The innermost element that holds nearly all text in paragraphs outside the surroundings; 0 if there is none."""
+    held = np.zeros(len(page.tags))
+    for i, _, text in page.texts:
+        at = i
+        while page.tags[at] in INLINE:
+            at = page.parents[at]
+        if page.tags[at] in PARAGRAPHS and not around[i]:
+            held[at] += len(text)
+    for i in range(len(held) - 1, 0, -1):
+        held[page.parents[i]] += held[i]
+    enough = [i for i in range(1, len(held)) if held[i] >= NEARLY_ALL * held[0] > 0 and page.tags[i] not in PARAGRAPHS | INLINE]
+    return enough[-1] if enough else 0
+
+
+def marked_article(page: Page, by_text: bool = False) -> np.ndarray | None:
+    """Whether each element holds, or is part of, the article; None if the page does not show it.
+
+    The page shows it by ``<article>`` or ``<main>``, or ``by_text``, by where its paragraphs are.
+    """
     n = len(page.tags)
-    inside, around, holds = np.zeros(n, bool), np.zeros(n, bool), np.zeros(n, bool)
+    around = _surroundings(page)
+    chosen = _running_text(page, around) if by_text else 0
+    inside, holds = np.zeros(n, bool), np.zeros(n, bool)
     for i in range(1, n):
-        parent, tag = page.parents[i], page.tags[i]
-        around[i] = around[parent] or tag in AROUND | UNSEEN or bool(page.words[i] & AROUND_WORDS)
-        inside[i] = inside[parent] or tag in ARTICLE
+        inside[i] = inside[page.parents[i]] or (i == chosen if by_text else page.tags[i] in ARTICLE)
         holds[i] = inside[i] and not around[i]
     if not inside.any():
         return None
@@ -204,8 +234,12 @@ def log_odds(trees: list[Tree], rows: np.ndarray) -> np.ndarray:
 
 
 def fit(pages: list[str]) -> list[Tree]:
-    """Boosted trees fitted on the pages that mark their article."""
-    read = [(page, marked) for page in map(read_page, pages) if (marked := marked_article(page)) is not None]
+    """Boosted trees fitted on the pages that mark their article, or if none does, on where the pages' paragraphs are."""
+    parsed = [read_page(p) for p in pages]
+    for by_text in (False, True):
+        read = [(page, marked) for page in parsed if (marked := marked_article(page, by_text)) is not None]
+        if read:
+            break
     if not read:
         return []
     rows, labels = np.concatenate([describe(p) for p, _ in read]), np.concatenate([m for _, m in read]).astype(float)
@@ -268,7 +302,9 @@ def extract_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
-    usable = pages.filter(F.length("html") <= MAX_SAMPLED_CHARS)
-    sample = usable.orderBy(F.xxhash64("page_id", "html")).select("html").limit(SAMPLE).collect()
+    usable = pages.filter(F.length("html") <= MAX_SAMPLED_CHARS).withColumn("key", F.xxhash64("page_id", "html"))
+    # The sample's last key is found without the pages themselves.
+    last = usable.select("key").orderBy("key").limit(SAMPLE).agg(F.max("key")).first()[0]
+    sample = usable.filter(F.col("key") <= F.lit(last)).select("html").limit(SAMPLE).collect()
     found = extract_text(pages, fit([r["html"] for r in sample]))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

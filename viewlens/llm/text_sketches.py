@@ -1,8 +1,8 @@
 """Document fingerprints that keep every shingle hash below a fixed fraction of all hashes.
 
-The sketch of a document grows with it, and the sketch of a union is the union of
-the sketches.  So parts can be merged, and how much of a short text a long one
-contains is estimated from the hashes that the two have in common.
+The sketch of a document grows with it, and sketches can be merged into that of all their
+shingles.  How much of a short text a long one contains is estimated from the hashes that
+the two have in common.
 """
 
 from __future__ import annotations
@@ -22,28 +22,32 @@ def with_sketch(documents: DataFrame, text: str = "text", name: str = "sketch")
     text is one shingle.  The smallest hash is kept in any case, so only a text
     without words, or NULL, has an empty sketch.
     """
-    below = -(1 << 63) + (1 << 64) // SCALE
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    steps = documents.drop(name).select("*", F.transform(words, lambda word: F.xxhash64(word)).alias("_words"))
-    size = F.size("_words")
+    # Only the document itself and the steps' results are columns here, so names of its columns do not matter.
+    steps = documents.select(F.struct("*").alias("document"), F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    size = F.size("words")
 
     def following(left: str, right: str, words: int) -> Column:
         return F.zip_with(left, F.slice(right, words + 1, size), lambda x, y: F.xxhash64(x, y))
 
-    whole = F.when(size > 0, F.array(F.xxhash64("_words"))).otherwise(F.array().cast("array<bigint>"))
-    steps = steps.withColumn("_pairs", following("_words", "_words", 1))
-    steps = steps.withColumn("_fours", following("_pairs", "_pairs", 2))
-    fives = F.slice(following("_fours", "_words", 4), 1, F.greatest(size - 4, F.lit(0)))
-    steps = steps.withColumn("_shingles", F.when(size >= SHINGLE_WORDS, fives).otherwise(whole))
-    low = F.filter("_shingles", lambda h: h < below)
-    smallest = F.array_compact(F.array(F.array_min("_shingles")))
-    steps = steps.withColumn(name, F.sort_array(F.array_union(low, smallest)))
-    return steps.drop("_words", "_pairs", "_fours", "_shingles")
+    whole = F.when(size > 0, F.array(F.xxhash64("words"))).otherwise(F.array().cast("array<bigint>"))
+    steps = steps.withColumn("pairs", following("words", "words", 1))
+    steps = steps.withColumn("fours", following("pairs", "pairs", 2))
+    fives = F.slice(following("fours", "words", 4), 1, F.greatest(size - 4, F.lit(0)))
+    steps = steps.withColumn("shingles", F.when(size >= SHINGLE_WORDS, fives).otherwise(whole))
+    columns = [F.col("document")[c].alias(c) for c in documents.columns if c != name]
+    return steps.select(*columns, _sketch("shingles").alias(name))
+
+
+def _sketch(hashes: str | Column) -> Column:
+    below = -(1 << 63) + (1 << 64) // SCALE
+    smallest = F.array_compact(F.array(F.array_min(hashes)))
+    return F.sort_array(F.array_union(F.filter(hashes, lambda h: h < below), smallest))
 
 
 def merged(a: str | Column, b: str | Column) -> Column:
-    """Sketch of two texts together."""
-    return F.sort_array(F.array_union(a, b))
+    """Sketch of the shingles of two texts together."""
+    return _sketch(F.array_union(a, b))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
