@@ -1,4 +1,4 @@
-"""Exact nearest subscribers by cosine similarity of their category watch times, without all pairs.
+"""Exact nearest subscribers by cosine similarity of their category watch times.
 
 1. Subscribers with the same direction (the same vector after dividing by
    the gcd of its five integers) form a class; within a class the cosine is
