@@ -2,9 +2,11 @@
 
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from viewlens.model import DURATION_COLUMNS
+from viewlens.operators import similarity
 from viewlens.operators.similarity import nearest_subscribers
 from viewlens.plans import models
 from viewlens.plans.profiles import customer_profile
@@ -58,3 +60,39 @@ def test_duplicate_directions_and_ties(spark):
     df = spark.createDataFrame(rows, "Contract string, " + ", ".join(f"{c} bigint" for c in DURATION_COLUMNS))
     points = {r[0]: r[1:] for r in rows}
     _check(nearest_subscribers(df, k=5).collect(), points)
+
+
+def _made_up_mixes(n, seed=7):
+    """Watch times made up for the test: dense and sparse mixes, some of two categories only, some repeated."""
+    rng = np.random.default_rng(seed)
+    mixes = (rng.pareto(1.0, (n, 5)) * 20).astype(np.int64)
+    mixes[: n // 3, 2:] = 0
+    mixes[n // 3 : n // 2] += [50_000, 40_000, 300, 0, 0]
+    mixes[:, 0] += mixes.sum(axis=1) == 0
+    return mixes
+
+
+def test_neighbours_in_other_regions_are_found(spark):
+    mixes = _made_up_mixes(400)
+    rows = [(f"C{(i * 7919) % 400:03d}", *map(int, m)) for i, m in enumerate(mixes)]
+    df = spark.createDataFrame(rows, "Contract string, " + ", ".join(f"{c} bigint" for c in DURATION_COLUMNS))
+    _check(nearest_subscribers(df, k=5, region_classes=25).collect(), {r[0]: r[1:] for r in rows})
+
+
+def test_comparisons_grow_in_step_with_the_classes(monkeypatch):
+    compared = []
+    compare = similarity.Matches.compare
+
+    def counted(self, rows, points, numbers):
+        compared.append(len(rows) * len(numbers))
+        compare(self, rows, points, numbers)
+
+    monkeypatch.setattr(similarity.Matches, "compare", counted)
+    pairs = []
+    for n in (4_000, 40_000):
+        mixes = np.unique(_made_up_mixes(n), axis=0).astype(float)
+        units = mixes / np.sqrt((mixes**2).sum(axis=1))[:, None]
+        compared.clear()
+        similarity.search(units, units, np.arange(len(units)), np.full(len(units), -1.0), 5)
+        pairs.append(sum(compared) / len(units))
+    assert pairs[1] < 1.5 * pairs[0]
