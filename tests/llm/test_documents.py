@@ -83,6 +83,21 @@ def test_repeated_windows_are_removed_as_by_brute_force(documents, rows):
     assert {r.doc_id: (r.text or "").split() for r in found.collect()} == left
 
 
+def test_windows_rise_in_number_until_none_exceeds_the_capacity():
+    # Three pieces of 6 do not fit two windows of 10 uncut, though they hold less than 20 together.
+    assert sorted(map(len, packing.balance([(i, 0, 6) for i in range(3)], 10))) == [1, 1, 1]
+    draw = random.Random(5)
+    for _ in range(50):
+        pieces = [(i, 3, draw.randint(1, 63)) for i in range(draw.randint(1, 80))]
+        balanced = packing.balance(pieces, 64)
+        assert sorted(p for w in balanced for p in w) == pieces
+        assert max(sum(p[2] for p in w) for w in balanced) <= 64
+        full, left = packing.fill(pieces, 64)
+        assert all(sum(p[2] for p in w) == 64 for w in full) and sum(p[2] for p in left) < 64
+        tokens = sorted((i, t) for w in [*full, left] for i, start, n in w for t in range(start, start + n))
+        assert tokens == [(i, t) for i, start, n in pieces for t in range(start, start + n)]
+
+
 def test_packing_covers_every_token_once(documents, tokenizer_file):
     from tokenizers import Tokenizer
 

@@ -1,5 +1,6 @@
 """Conversations, pages and fitted models, on small made-up inputs."""
 
+import itertools
 import random
 import re
 
@@ -23,6 +24,20 @@ def test_conversations_read_back_as_written(spark):
     assert sum(s.loss for s in found[1].segments) == 3
 
 
+def test_turn_order_follows_the_template(spark):
+    # Made-up role orders, judged by a plain walk over the template.
+    template = chat_format.CHAT
+    roles = ["system", "user", "assistant", "tool", "start"]
+    orders = [order for n in (1, 2, 3, 4) for order in itertools.product(roles, repeat=n)]
+    rows = [(i, turn, role, f"text {turn}") for i, order in enumerate(orders) for turn, role in enumerate(order)]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    for r in chat_format.format_conversations(turns, template).collect():
+        order = orders[r.conv_id]
+        allowed = all(b in template.follows.get(a, ()) for a, b in zip(("start", *order), order))
+        assert r.valid == (allowed and order[-1] in template.final), order
+        assert [s.text for s in r.segments if s.loss] == [f"text {i}" for i, role in enumerate(order) if role == "assistant"]
+
+
 def _page(number: int) -> str:
     words = " ".join(f"word{(number * 7 + i) % 50}" for i in range(40))
     return (

@@ -1,7 +1,9 @@
 """Formatting of conversations as training text with a loss mask.
 
 A template declares the marks around a turn, which roles may follow each other and whose
-text is learned.  A finite-state machine walks the roles to tell whether the turn order is valid.
+text is learned.  It defines a finite-state machine whose state is the last role.  Each of
+its steps reads one turn, tells whether the turn is in order, and emits the turn's text
+segments with their loss flags.
 """
 
 from __future__ import annotations
@@ -62,14 +64,29 @@ def _unescape_role(role: Column) -> Column:
     return F.array_join(plain, "\\")
 
 
-def _valid(roles: Column, template: ChatTemplate) -> Column:
-    """Runs the template's state machine over the roles; a role out of turn leads to NULL for good."""
-    step = {(state, role): role for state, roles in template.follows.items() for role in roles}
-    moves = F.create_map(*[F.lit(x) for (state, role), to in step.items() for x in (f"{state}>{role}", to)])
-    end = F.aggregate(
-        roles, F.lit(START_STATE), lambda state, role: F.try_element_at(moves, F.concat(state, F.lit(">"), role))
-    )
-    return F.coalesce(end.isin(*template.final), F.lit(False))
+def _steps(rows: Column, template: ChatTemplate) -> Column:
+    """The machine's step at every turn: ``in_order``, and ``segments`` of ``text`` and ``loss``.
+
+    A role out of order also becomes the state, so that the turns after it are still written.
+    """
+    moves = [f"{state}>{role}" for state, roles in template.follows.items() for role in roles]
+
+    def segment(text: Column, loss: Column) -> Column:
+        return F.struct(text.alias("text"), loss.alias("loss"))
+
+    def step(row: Column, number: Column) -> Column:
+        state = F.coalesce(F.get(rows, number - 1)["role"], F.lit(START_STATE))
+        head = F.concat(F.lit(template.opening), _escape_role(row["role"]), F.lit("\n"))
+        return F.struct(
+            F.concat(state, F.lit(">"), row["role"]).isin(moves).alias("in_order"),
+            F.array(
+                segment(head, F.lit(False)),
+                segment(escape(row["text"]), row["role"].isin(*template.learned)),
+                segment(F.lit(template.closing), F.lit(False)),
+            ).alias("segments"),
+        )
+
+    return F.transform(rows, step)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT) -> DataFrame:
@@ -89,18 +106,15 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT) -> Dat
     )
     grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
 
-    def segments(row: Column) -> Column:
-        head = F.concat(F.lit(template.opening), _escape_role(row["role"]), F.lit("\n"))
-        return F.array(
-            F.struct(head.alias("text"), F.lit(False).alias("loss")),
-            F.struct(escape(row["text"]).alias("text"), row["role"].isin(*template.learned).alias("loss")),
-            F.struct(F.lit(template.closing).alias("text"), F.lit(False).alias("loss")),
-        )
-
-    made = grouped.select(
+    walked = grouped.select(
+        "conv_id",
+        _steps(F.col("rows"), template).alias("steps"),
+        F.element_at("rows", -1)["role"].isin(*template.final).alias("ended"),
+    )
+    made = walked.select(
         "conv_id",
-        F.flatten(F.transform("rows", segments)).alias("segments"),
-        _valid(F.transform("rows", lambda row: row["role"]), template).alias("valid"),
+        F.flatten("steps.segments").alias("segments"),
+        (F.col("ended") & F.forall("steps", lambda step: step["in_order"])).alias("valid"),
     )
     return made.select("conv_id", F.array_join(F.col("segments.text"), "").alias("formatted"), "segments", "valid")
 

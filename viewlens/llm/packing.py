@@ -1,10 +1,10 @@
 """Packing of tokenized documents into training sequences of one length.
 
 Documents are cut into full sequences first.  What is left of them is spread over
-as many windows as it fills, by multiway Karmarkar-Karp differencing: the two partial
-partitions with the largest imbalance are merged, largest parts onto smallest, until
-one partition with nearly equal windows remains.  What a window then holds beyond the
-capacity is cut off and tops up the windows that are just short of it.
+windows by multiway Karmarkar-Karp differencing: the two partial partitions with the
+largest imbalance are merged, largest parts onto smallest, until one partition with
+nearly equal windows remains.  While a window exceeds the capacity, their number rises.
+The windows are then all a little short, and the spare ones are cut up to fill the others.
 """
 
 from __future__ import annotations
@@ -112,31 +112,34 @@ def spread(pieces: list[Piece], windows: int) -> list[list[Piece]]:
     return [w for _, w in heap[0][2]] if heap else []
 
 
+def balance(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
+    """Nearly equal windows within the capacity, longest first: as few as differencing can fit the pieces in."""
+    total = sum(p[2] for p in pieces)
+    windows = -(-total // capacity)
+    while True:
+        balanced = spread(pieces, windows)
+        if sum(p[2] for p in balanced[0]) <= capacity:
+            return balanced
+        windows += 1
+
+
 def fill(pieces: list[Piece], capacity: int) -> tuple[list[list[Piece]], list[Piece]]:
     """Full windows made of the pieces, and the pieces left over, together shorter than a window."""
-    windows = sum(p[2] for p in pieces) // capacity
-    if not windows:
+    full = sum(p[2] for p in pieces) // capacity
+    if not full:
         return [], pieces
-    full, short, over = [], [], []
-    for window in spread(pieces, windows):
-        room, held = capacity, []
-        for doc, start, length in window:
-            taken = min(room, length)
-            if taken:
-                held.append((doc, start, taken))
-            if taken < length:
-                over.append((doc, start + taken, length - taken))
-            room -= taken
-        (short if room else full).append((room, held))
-    for room, held in short:
+    windows = balance(pieces, capacity)
+    spare = [piece for window in windows[full:] for piece in window]
+    for window in windows[:full]:
+        room = capacity - sum(p[2] for p in window)
         while room:
-            doc, start, length = over.pop()
+            doc, start, length = spare.pop()
             taken = min(room, length)
-            held.append((doc, start, taken))
+            window.append((doc, start, taken))
             if taken < length:
-                over.append((doc, start + taken, length - taken))
+                spare.append((doc, start + taken, length - taken))
             room -= taken
-    return [held for _, held in full + short], over
+    return windows[:full], spare
 
 
 PACKED = (
