@@ -31,7 +31,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Windows that are balanced together.
 WINDOWS = 32
 # Words whose ids a worker remembers; it starts afresh when there are more.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 750_000
 # Documents whose words a task holds at once.
 ENCODED_AT_ONCE = 256
 
@@ -69,7 +69,7 @@ class WordTokenizer:
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         known = self._ids
-        self._learn({w for words in split for w in words if w not in known})
+        self._learn({word for word in set().union(*split) if word not in known})
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     @staticmethod
