@@ -31,7 +31,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Windows that are balanced together.
 WINDOWS = 32
 # Words whose ids a worker remembers; it starts afresh when there are more.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 1 << 19
 # Documents whose words a task holds at once.
 ENCODED_AT_ONCE = 256
 
