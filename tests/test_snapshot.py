@@ -11,6 +11,7 @@ CASES = {
     "snapshot_validation": (snapshot.snapshot_validation, snapshot.SNAPSHOT_VALIDATION_SQL),
     "profile_upsert": (snapshot.profile_upsert, snapshot.PROFILE_UPSERT_SQL),
     "snapshot_vs_current": (snapshot.snapshot_vs_current, snapshot.SNAPSHOT_VS_CURRENT_SQL),
+    "lifetime_profile": (snapshot.lifetime_profile, snapshot.LIFETIME_PROFILE_SQL),
     "profile_drift": (snapshot.profile_drift, snapshot.PROFILE_DRIFT_SQL),
 }
 

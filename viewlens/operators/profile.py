@@ -110,3 +110,22 @@ def monthly_profiles(recs: DataFrame) -> DataFrame:
     ).filter(F.col("latest_date").isNotNull())
     totals = totals.withColumn("frequency", days_in_mask("_days"))
     return label_profile(totals, F.add_months("month", 1), keep=("month",)).select("month", *PROFILE_COLUMNS)
+
+
+def lifetime_profile(recs: DataFrame, exported: DataFrame, period: Period) -> DataFrame:
+    """The behaviour profile over logs and an earlier profile that stands in for days without logs.
+
+    ``exported`` has at most one profile row per contract, from days that ``recs`` lacks.
+    Watch times and active days are added up, and the later last day counts.  A
+    contract needs a valid record or an exported row.  Both sides hold one row
+    per contract when they meet, so the join costs no more than the smaller tables.
+    """
+    counted = (*DURATION_COLUMNS, "frequency")
+    before = exported.select("Contract", F.struct(*counted, "latest_date").alias("before"))
+    both = profile_totals(recs, period).join(before, "Contract", "full_outer")
+    totals = both.filter(F.col("latest_date").isNotNull() | F.col("before").isNotNull()).select(
+        "Contract",
+        *[(F.coalesce(c, F.lit(0)) + F.coalesce(F.col("before")[c], F.lit(0))).cast("bigint").alias(c) for c in counted],
+        F.greatest("latest_date", F.col("before")["latest_date"]).alias("latest_date"),
+    )
+    return label_profile(totals, period.report_day).select(*PROFILE_COLUMNS)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlens.model import PROFILE_SCHEMA
 from viewlens.operators import snapshot as snap
+from viewlens.operators.prepare import records
+from viewlens.operators.profile import lifetime_profile as build_lifetime
+from viewlens.plans.common import RECORDS_SQL, log_table
 from viewlens.plans.profiles import CUSTOMER_PROFILE_SQL, customer_profile
 from viewlens.session import work_dir
-from viewlens.sources.log import read_table
+from viewlens.sources.log import EmptyLogError, log_period, read_log, read_table, table_path
 from viewlens.sources.tables import materialize
 from viewlens.sources.versions import replace_table
 
@@ -54,6 +58,17 @@ def profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.share_drift(_previous(spark, tables_dir), customer_profile(spark, tables_dir))
 
 
+def lifetime_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every subscriber over all logs, with the previous export in place of the month whose logs are gone."""
+    log = read_log(spark, table_path(tables_dir, "archive_log")).unionByName(log_table(spark, tables_dir))
+    try:
+        period = log_period(log)
+    except EmptyLogError:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    exported = _previous(spark, tables_dir).filter("Contract <> '0'")
+    return build_lifetime(records(log), exported, period)
+
+
 def _typed_sql() -> str:
     num = "(regexp_full_match({c}, '-?[0-9]+') AND TRY_CAST({c} AS {t}) IS NOT NULL)"
     day = "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"
@@ -132,3 +147,29 @@ SELECT n.Contract,
   CASE WHEN n.TotalDuration > 0 THEN n.SportDuration / n.TotalDuration END
     - CASE WHEN o.TotalDuration > 0 THEN o.SportDuration / o.TotalDuration END AS sport_change
 FROM n JOIN o ON n.Contract = o.Contract"""
+
+_ALL_RECORDS_SQL = RECORDS_SQL.replace("watch_log", "(FROM archive_log UNION ALL BY NAME FROM watch_log)")
+
+LIFETIME_PROFILE_SQL = f"""WITH recs AS ({_ALL_RECORDS_SQL}), parts AS (
+  SELECT Contract, CASE Category WHEN 'TV' THEN TotalDuration END AS tv, CASE Category WHEN 'Movie' THEN TotalDuration END AS mv,
+    CASE Category WHEN 'Relax' THEN TotalDuration END AS rx, CASE Category WHEN 'Child' THEN TotalDuration END AS ch,
+    CASE Category WHEN 'Sport' THEN TotalDuration END AS sp, CASE WHEN Category IS NOT NULL THEN Date END AS latest,
+    Date AS seen, 0 AS days, Category IS NOT NULL AS counts FROM recs WHERE Contract IS NOT NULL
+  UNION ALL
+  SELECT Contract, TVDuration, MovieDuration, RelaxDuration, ChildDuration, SportDuration, latest_date, NULL, frequency, TRUE
+  FROM ({_PREVIOUS_SQL})
+), t AS (
+  SELECT Contract, CAST(coalesce(sum(tv), 0) AS BIGINT) AS tv, CAST(coalesce(sum(mv), 0) AS BIGINT) AS mv,
+    CAST(coalesce(sum(rx), 0) AS BIGINT) AS rx, CAST(coalesce(sum(ch), 0) AS BIGINT) AS ch,
+    CAST(coalesce(sum(sp), 0) AS BIGINT) AS sp, max(latest) AS latest_date,
+    CAST(count(DISTINCT seen) + sum(days) AS BIGINT) AS frequency
+  FROM parts WHERE Contract <> '0' GROUP BY Contract HAVING bool_or(counts)
+), rp AS (SELECT CAST(max(Date) + 1 AS DATE) AS report_date FROM recs)
+SELECT Contract, tv AS TVDuration, mv AS MovieDuration, rx AS RelaxDuration, ch AS ChildDuration, sp AS SportDuration,
+  tv + mv + rx + ch + sp AS TotalDuration, latest_date, report_date,
+  CAST(report_date - latest_date AS INTEGER) AS recency, frequency,
+  CASE greatest(tv, mv, rx, ch, sp) WHEN tv THEN 'TV' WHEN mv THEN 'Movie'
+       WHEN rx THEN 'Relax' WHEN ch THEN 'Child' WHEN sp THEN 'Sport' END AS most_watch,
+  if(tv <> 0, ' TV', '') || if(mv <> 0, ' Movie', '') || if(rx <> 0, ' Relax', '')
+    || if(ch <> 0, ' Child', '') || if(sp <> 0, ' Sport', '') AS taste
+FROM t, rp"""
