@@ -1,10 +1,13 @@
 """Merged contract keys, favourites over time, device hand-overs and pseudonyms."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, rows_of_spark
-from viewlens.model import Period
+from viewlens.model import LOG_SCHEMA, Period
+from viewlens.operators import quality
 from viewlens.operators.forecast import expected_active_days
 from viewlens.operators.histories import merged_key_profile
 from viewlens.operators.prepare import records
@@ -66,3 +69,14 @@ def test_whole_log_rows_are_shuffled_once(spark, small, report, exchanges):
     plan = report(log_table(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == exchanges
     assert plan.count("Exchange hashpartitioning(_id") == 1
+
+
+def test_rows_of_an_id_meet_in_more_tasks_the_more_rows_and_are_sorted_only_there(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    # Made-up records: each id lands twice.
+    rows = [(f"id-{i % 1000}", None, i, None, None, "20260101.json", dt.datetime(2026, 1, 2, i // 1000)) for i in range(2000)]
+    latest = latest_copy_per_id(spark.createDataFrame(rows, LOG_SCHEMA))
+    before_shuffle = latest._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")[1]
+    assert "Sort" not in before_shuffle
+    assert latest.rdd.getNumPartitions() == 20
+    assert sorted(r["_score"] for r in latest.collect()) == list(range(1000, 2000))

@@ -186,11 +186,15 @@ def contract_key_variants(log: DataFrame) -> DataFrame:
 _TIE_BREAK = ("TotalDuration", "AppName", "Contract", "Mac", "_index", "_score", "_type", "file_name")
 
 
+# Log rows that one task may have to sort by record id.
+ROWS_PER_TASK = 2_000_000
+
+
 def best_row(first: Column) -> Column:
     """The log row of a group with the greatest ``first``, ties broken by its fields.
 
-    A ``max`` over one ordered struct, which aggregates partially before the
-    shuffle and holds each column once; ``as_log_rows`` restores the row.
+    A ``max`` over one ordered struct, which holds each column once; ``as_log_rows``
+    restores the row.
     """
     payload = F.col("_source")
     fields = [payload[c].alias(c) if c in PAYLOAD_SCHEMA.names else F.col(c) for c in _TIE_BREAK]
@@ -205,6 +209,24 @@ def as_log_rows(best: DataFrame, column: str = "best") -> DataFrame:
     return best.select("_id", *outer)
 
 
+def dealt_by_id(log: DataFrame) -> DataFrame:
+    """The log with the rows of an id together, in more partitions the more rows there are.
+
+    Grouping whole rows sorts them.  Few ids repeat, so that is left until the rows are
+    dealt out: sorted before as well, each scanning task would hold its share to send on
+    nearly all of it.
+    """
+    wanted = log.count() // ROWS_PER_TASK
+    if wanted > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return log.repartition(wanted, "_id")
+    return log.repartition("_id")
+
+
+def best_copy_per_id(log: DataFrame, first: Column) -> DataFrame:
+    """One log row per ``_id``: the one with the greatest ``first``, then the greatest fields."""
+    return as_log_rows(dealt_by_id(log).groupBy("_id").agg(best_row(first).alias("best")))
+
+
 def latest_copy_per_id(log: DataFrame) -> DataFrame:
     """One row per ``_id``: its latest landing, the greatest of those that landed together."""
-    return as_log_rows(log.groupBy("_id").agg(best_row(F.col("landed_at")).alias("best")))
+    return best_copy_per_id(log, F.col("landed_at"))
