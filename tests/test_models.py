@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck
-from viewlens.operators.churn import churn_scores
+from viewlens.operators.churn import churn_examples, churn_scores
 from viewlens.operators.prepare import records
 from viewlens.plans import models
 from viewlens.plans.common import VALID_SQL, log_table
@@ -72,3 +72,30 @@ def test_churn_scores_ignore_records_after_cutoff(spark, small):
     b = {r.Contract: r.score for r in early.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[c] - b[c]) < 1e-9 for c in a)
+
+
+def test_churn_scores_read_the_log_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(seconds):
+        read.add(1)
+        return seconds
+
+    # Made-up viewing: subscriber i watches on the first i days.
+    days = [(f"c{i}", "TV", dt.date(2026, 6, 1 + d), 60) for i in range(1, 24) for d in range(i)]
+    recs = spark.createDataFrame(days, "Contract string, Category string, Date date, TotalDuration bigint")
+    scores = churn_scores(recs.withColumn("TotalDuration", counted("TotalDuration")), dt.date(2026, 6, 1), dt.date(2026, 6, 23))
+    assert len(scores.collect()) == 23
+    assert read.value == len(days)
+
+
+def test_churn_features_describe_each_stretch_of_days(spark):
+    # Made-up viewing on the first, tenth and last day of a period; twice on the last.
+    seen = [(1, 100), (10, None), (23, 20), (23, 30)]
+    rows = [("a", "TV", dt.date(2026, 6, day), seconds) for day, seconds in seen] + [("late", "TV", dt.date(2026, 6, 20), 5)]
+    recs = spark.createDataFrame(rows, "Contract string, Category string, Date date, TotalDuration bigint")
+    got = {r["Contract"]: r for r in churn_examples(recs, dt.date(2026, 6, 1), dt.date(2026, 6, 23)).collect()}
+    assert tuple(got["a"]["now"]) == pytest.approx((0, 22, 3, 1, 2, math.log1p(150), math.log1p(50)))
+    assert tuple(got["a"]["before"]) == pytest.approx((6, 15, 2, 1, 1, math.log1p(100), 0)) and got["a"]["label"] == 0
+    assert got["late"]["before"] is None and got["late"]["label"] is None
