@@ -83,6 +83,24 @@ def test_repeated_ids_are_written_once_however_many_batches_bring_them(spark, tm
     assert sorted((r["_id"], r["landed_at"].hour) for r in written) == [("x", 0), ("y0", 0), ("y1", 1), ("y2", 2)]
 
 
+def test_a_replayed_batch_keeps_its_first_arrivals_and_no_state_holds_rows(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), jobs.StreamPaths(str(tmp_path / "job"))
+    for hour in range(2):
+        # Made-up records: "x" comes in both batches.
+        rows = [(i, None, None, None, None, "20260101.json", dt.datetime(2026, 1, 2, hour)) for i in ("x", f"y{hour}")]
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        query = jobs.dedup_stream(spark.readStream.schema(LOG_SCHEMA).parquet(feed), paths)
+        run_to_end(query)
+        assert not query.lastProgress["stateOperators"]
+    # Without the record of its end, the last batch runs again.
+    commits = tmp_path / "job" / "checkpoint" / "commits"
+    for name in ("1", ".1.crc"):
+        (commits / name).unlink(missing_ok=True)
+    run_to_end(jobs.dedup_stream(spark.readStream.schema(LOG_SCHEMA).parquet(feed), paths))
+    kept = jobs.streamed_first_arrivals(spark, paths).collect()
+    assert sorted((r["_id"], r["landed_at"].hour) for r in kept) == [("x", 0), ("y0", 0), ("y1", 1)]
+
+
 def _staged_by(spark, tables_dir, table, folder, day_col):
     """Writes a table as one Parquet file per landing day, in landing order."""
     rows = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet"))

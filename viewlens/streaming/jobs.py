@@ -23,7 +23,7 @@ from viewlens.functions import is_usable_contract, is_valid_record
 from viewlens.model import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_SCHEMA, DURATION_COLUMNS, LOG_SCHEMA, PROFILE_COLUMNS
 from viewlens.operators.prepare import records
 from viewlens.operators.profile import label_profile
-from viewlens.operators.quality import as_log_rows, best_row
+from viewlens.operators.quality import best_copy_per_id
 from viewlens.operators.usage import category_sums
 from viewlens.sources.landing import PARSED_SCHEMA, bad_lines, classify_lines, parse_good_lines
 from viewlens.sources.parts import read_parts
@@ -220,16 +220,20 @@ def streamed_landing_hourly(spark: SparkSession, paths: StreamPaths) -> DataFram
 def dedup_stream(log: DataFrame, paths: StreamPaths):
     """Appends the first arrival of every record id to the output table, once, and drops later copies.
 
-    A native streaming aggregation per ``_id`` remembers the batch in which the
-    id first came, told by the batch's time, which a replay keeps.  Only ids of the
-    running batch pass, each with its earliest landing there, so the log must be fed
-    in landing order.
+    Each batch keeps the earliest landing of its ids and leaves out those that earlier
+    batches wrote, so the log must be fed in landing order.  The ids of the output table
+    are read for that; no executor has to remember them between batches.
     """
-    landed = -F.unix_micros(F.col("landed_at").cast("timestamp"))
-    timed = log.withColumn("batch_time", F.current_timestamp())
-    kept = timed.groupBy("_id").agg(F.min("batch_time").alias("first_batch"), best_row(landed).alias("best"))
-    new = kept.filter(F.col("first_batch") == F.current_timestamp())
-    return start_stream(as_log_rows(new), paths, batch_writer(paths.table("first_arrivals")), mode="update")
+    table = paths.table("first_arrivals")
+    append = batch_writer(table)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        arrived = best_copy_per_id(batch, -F.unix_micros(F.col("landed_at").cast("timestamp")))
+        # A replayed batch replaces its own part, so that part does not count as earlier.
+        earlier = read_parts(batch.sparkSession, table, LOG_SCHEMA, lambda part: part != f"batch-{epoch_id}")
+        append(arrived.join(earlier.select("_id"), "_id", "left_anti"), epoch_id)
+
+    return start_stream(log, paths, write)
 
 
 def streamed_first_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
